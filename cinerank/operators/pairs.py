@@ -25,30 +25,40 @@ def _side(valid: DataFrame, suffix: str, with_ts: bool = False) -> DataFrame:
     return valid.select(*cols)
 
 
-def co_rating_pairs(valid: DataFrame, anchor: DataFrame | None = None,
-                    rows_per_split: int = PAIR_ROWS_PER_SPLIT) -> DataFrame:
-    """``user_id, movie_a, rating_a, movie_b, rating_b`` for co-rated movies of one user.
-
-    Without ``anchor`` every pair appears once, oriented ``movie_a < movie_b``.
-    With ``anchor`` (a frame of ``movie_id``), ``movie_a`` is restricted to the
-    anchor movies and ``movie_b`` is any other movie of the user, in both
-    orientations.  Cosine similarity involves only co-raters, so sums over the
-    anchored pairs equal the full ones for every anchored movie while most of
-    the quadratic work is never done.  Repeated rows pair once per copy.
+def co_rating_pairs(valid: DataFrame, rows_per_split: int = PAIR_ROWS_PER_SPLIT) -> DataFrame:
+    """``user_id, movie_a, rating_a, movie_b, rating_b`` for co-rated movies, ``movie_a < movie_b``.
+
+    Every pair of valid rows of one user with different movies appears once;
+    repeated rows pair once per copy.
     """
-    a_rows = valid if anchor is None else valid.join(
-        anchor.select("movie_id").distinct(), "movie_id", "left_semi")
-    a = _side(a_rows, "a", with_ts=True)
+    a = _side(valid, "a", with_ts=True)
     b = _side(valid, "b")
-    if anchor is None:
-        cond = F.col("movie_a") < F.col("movie_b")
-    else:
-        cond = F.col("movie_a") != F.col("movie_b")
     pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
-                       rows_per_split, condition=cond)
+                       rows_per_split, condition=F.col("movie_a") < F.col("movie_b"))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b")
 
 
+def anchored_pairs(valid: DataFrame, anchor: DataFrame,
+                   rows_per_split: int = PAIR_ROWS_PER_SPLIT) -> DataFrame:
+    """Co-rating pairs that touch an anchor movie, each enumerated once.
+
+    ``movie_a`` is an anchor movie.  ``b_anchored`` tells whether ``movie_b`` is
+    one too; such pairs appear only as ``movie_a < movie_b`` and the other
+    orientation is added after aggregation.  Cosine similarity involves only
+    co-raters, so sums over these pairs equal the full ones for every pair that
+    touches an anchor movie, while pairs of two other movies are never formed.
+    """
+    anchors = anchor.select("movie_id").distinct().withColumn("_anchored", F.lit(True))
+    tagged = valid.join(anchors, "movie_id", "left")
+    a = _side(tagged.filter(F.col("_anchored")), "a", with_ts=True)
+    b = tagged.select("user_id", F.col("movie_id").alias("movie_b"), F.col("rating").alias("rating_b"),
+                      F.coalesce(F.col("_anchored"), F.lit(False)).alias("b_anchored"))
+    cond = (F.col("movie_a") != F.col("movie_b")) & (~F.col("b_anchored") | (F.col("movie_a") < F.col("movie_b")))
+    pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
+                       rows_per_split, condition=cond)
+    return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b", "b_anchored")
+
+
 def first_rating_pairs(valid: DataFrame) -> DataFrame:
     """Each user's first two rows by ``movie_id, ts, rating`` as one directed pair.
 

@@ -12,36 +12,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import round_score
-from cinerank.operators.pairs import co_rating_pairs, first_rating_pairs
+from cinerank.operators.pairs import anchored_pairs, co_rating_pairs, first_rating_pairs
 from cinerank.operators.topk import top_k_per_group
 
 NEIGHBOURS = 10
 
 
-def pair_sums(pairs: DataFrame) -> DataFrame:
+def pair_sums(pairs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per ``(movie_a, movie_b)``: dot product, both squared norms and the co-rating count.
 
     Plain sums, so they combine map-side and can be added across batches.
     """
-    return (pairs.groupBy("movie_a", "movie_b")
+    return (pairs.groupBy("movie_a", "movie_b", *extra_keys)
             .agg(F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot"),
                  F.sum(F.col("rating_a") * F.col("rating_a")).alias("norm_a"),
                  F.sum(F.col("rating_b") * F.col("rating_b")).alias("norm_b"),
                  F.count("*").alias("support")))
 
 
-def cosine_from_sums(sums: DataFrame) -> DataFrame:
+def cosine_from_sums(sums: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """``movie_a, movie_b, sim, support`` with zero-norm pairs dropped."""
     sim = F.try_divide(F.col("dot"), F.sqrt("norm_a") * F.sqrt("norm_b"))
-    return (sums.select("movie_a", "movie_b", sim.alias("sim"), "support")
+    return (sums.select("movie_a", "movie_b", sim.alias("sim"), "support", *extra_cols)
             .filter(F.col("sim").isNotNull()))
 
 
-def mirrored(sims: DataFrame) -> DataFrame:
-    """Add the reverse orientation of every pair in the same pass (no second aggregation)."""
-    both = F.explode(F.array(
-        F.struct(F.col("movie_a").alias("x"), F.col("movie_b").alias("y")),
-        F.struct(F.col("movie_b").alias("x"), F.col("movie_a").alias("y"))))
+def mirrored(sims: DataFrame, only_when=None) -> DataFrame:
+    """Add the reverse orientation of pairs in the same pass (no second aggregation).
+
+    ``only_when`` limits the reversal to rows where it holds.
+    """
+    forward = F.struct(F.col("movie_a").alias("x"), F.col("movie_b").alias("y"))
+    backward = F.struct(F.col("movie_b").alias("x"), F.col("movie_a").alias("y"))
+    orientations = F.array(forward, backward)
+    if only_when is not None:
+        orientations = F.when(only_when, orientations).otherwise(F.array(forward))
+    both = F.explode(orientations)
     return (sims.select(both.alias("o"), "sim", "support")
             .select(F.col("o.x").alias("movie_a"), F.col("o.y").alias("movie_b"), "sim", "support"))
 
@@ -56,7 +62,9 @@ def anchored_cosine(valid: DataFrame, anchor: DataFrame) -> DataFrame:
 
     Equal to the ``item_cosine`` rows whose ``movie_a`` is an anchor movie.
     """
-    return cosine_from_sums(pair_sums(co_rating_pairs(valid, anchor=anchor)))
+    sums = pair_sums(anchored_pairs(valid, anchor), extra_keys=("b_anchored",))
+    sims = cosine_from_sums(sums, extra_cols=("b_anchored",))
+    return mirrored(sims, only_when=F.col("b_anchored"))
 
 
 def item_cosine_first_pair(valid: DataFrame) -> DataFrame:

@@ -26,3 +26,15 @@ def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
     parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     (df.repartition(parts, keys[0]).sortWithinPartitions(*keys)
      .write.mode("errorifexists").parquet(path))
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to shared storage and read it back.
+
+    Cuts the lineage: later stages that read the result more than once (a join
+    and the count of its heavy keys, say) scan the written files instead of
+    recomputing the plan, a lost executor costs no recomputation of it, and the
+    planner sees the real size of the data.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
