@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.skew import split_join
+from cinerank.session import shuffle_partitions
 from cinerank.operators.topk import top_k_per_group
 
 # History rows of one user joined in one task before the user is split.
@@ -34,7 +35,8 @@ def co_rating_pairs(valid: DataFrame, rows_per_split: int = PAIR_ROWS_PER_SPLIT)
     a = _side(valid, "a", with_ts=True)
     b = _side(valid, "b")
     pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
-                       rows_per_split, condition=F.col("movie_a") < F.col("movie_b"))
+                       rows_per_split, condition=F.col("movie_a") < F.col("movie_b"),
+                       partitions=shuffle_partitions(valid.sparkSession))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b")
 
 
@@ -55,7 +57,7 @@ def anchored_pairs(valid: DataFrame, anchor: DataFrame,
                       F.coalesce(F.col("_anchored"), F.lit(False)).alias("b_anchored"))
     cond = (F.col("movie_a") != F.col("movie_b")) & (~F.col("b_anchored") | (F.col("movie_a") < F.col("movie_b")))
     pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
-                       rows_per_split, condition=cond)
+                       rows_per_split, condition=cond, partitions=shuffle_partitions(valid.sparkSession))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b", "b_anchored")
 
 

@@ -49,16 +49,23 @@ def with_copied_buckets(df: DataFrame, heavy: DataFrame, keys: Sequence[str]) ->
 
 def split_join(split_side: DataFrame, copy_side: DataFrame, keys: Sequence[str],
                spread_by: Sequence[Column], rows_per_split: int,
-               condition: Column | None = None, heavy: DataFrame | None = None) -> DataFrame:
+               condition: Column | None = None, heavy: DataFrame | None = None,
+               partitions: int | None = None) -> DataFrame:
     """Inner equi-join on ``keys`` (plus ``condition``) with heavy keys split across tasks.
 
     The two sides may share only the key columns.  ``heavy`` defaults to the
-    heavy keys of ``split_side``.
+    heavy keys of ``split_side``.  ``partitions`` fixes the width of the join's
+    shuffle: when the output is many times the input (a self-join), partitions
+    sized by the input would leave most cores idle, so both sides are
+    hash-partitioned on the join keys to that width (the join's only shuffle).
     """
     if heavy is None:
         heavy = heavy_keys(split_side, keys, rows_per_split)
     left = with_split_bucket(split_side, heavy, keys, spread_by)
     right = with_copied_buckets(copy_side, heavy, keys)
+    if partitions:
+        left = left.repartition(partitions, *keys, BUCKET)
+        right = right.repartition(partitions, *keys, BUCKET)
     joined = left.join(right, [*keys, BUCKET], "inner")
     if condition is not None:
         joined = joined.filter(condition)
