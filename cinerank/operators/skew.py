@@ -4,9 +4,11 @@ A key whose rows outnumber ``rows_per_split`` is "heavy".  Its rows on one side
 of the join are spread over several buckets by a hash of their own columns,
 and its rows on the other side are copied into every bucket, so each task
 joins at most about ``rows_per_split`` rows of the split side.  Light keys keep
-a single bucket and join exactly as before.  The list of heavy keys is a
-bounded top-n of a map-side-combined count, so broadcasting it is safe; keys
-past that bound are still joined exactly, only unsplit.
+a single bucket and join exactly as before.  Heavy keys come from a
+map-side-combined count, and only keys holding more than ``total / max_keys``
+rows are listed, so the list has fewer than ``max_keys`` entries whatever the
+data and broadcasting it is safe; keys below that bar are still joined
+exactly, only unsplit.
 """
 
 from __future__ import annotations
@@ -24,10 +26,15 @@ SPLITS = "_splits"
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int,
                max_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows and the number of splits each needs."""
+    """Keys with more than ``rows_per_split`` rows and the number of splits each needs.
+
+    The bar is raised to ``total / max_keys`` rows when that is higher: since
+    the counts add up to ``total``, fewer than ``max_keys`` keys can pass it.
+    """
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return (counts.filter(F.col("_rows") > rows_per_split)
-            .orderBy(F.desc("_rows"), *keys).limit(max_keys)
+    total = counts.select(F.sum("_rows")).scalar()
+    bar = F.greatest(F.lit(rows_per_split).cast("double"), total / F.lit(max_keys))
+    return (counts.filter(F.col("_rows") > bar)
             .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias(SPLITS)))
 
 
