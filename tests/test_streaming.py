@@ -90,3 +90,31 @@ def test_ingest_stream(spark, sf0001, arrival):
     assert rows_of(stream_ingest.ingested_ratings(spark, out)) == rows_of(batch)
     rejected = stream_ingest.quarantined_lines(spark, out)
     assert rejected.count() + batch.count() == lines.count()
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Simulate a crash after the sink wrote a batch but before the batch was committed."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, sf0001, arrival):
+    source, staging, out = arrival
+    ratings = read_ratings(spark, sf0001)
+    movies = read_movies(spark, sf0001)
+    for i, part in enumerate(write_parts(ratings, staging, "ts")):
+        publish(part, source, i)
+    genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=2)
+    cosine.run_item_cosine_stream(spark, source, f"{out}/cos", max_files_per_trigger=2)
+    forget_last_commit(f"{out}/stats/_checkpoint")
+    forget_last_commit(f"{out}/cos/_checkpoint")
+    genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=2)
+    cosine.run_item_cosine_stream(spark, source, f"{out}/cos", max_files_per_trigger=2)
+    valid = valid_ratings(ratings)
+    rated = G.rated_genres(valid, movies)
+    assert rows_of(genre_stats.current_genre_user_stats(spark, f"{out}/stats")) == rows_of(S.genre_user_stats(rated))
+    assert rows_of(cosine.current_item_cosine(spark, out + "/cos")) == rows_of(SM.item_cosine(valid))
