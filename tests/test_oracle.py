@@ -50,8 +50,8 @@ def test_recommend_all_users_matches_sql(spark, sf0001):
     ("top_raters", genre_stats.stream_top_raters, leaderboards.TOP_RATERS_SQL),
     ("item_cosine", cosine.stream_item_cosine, similarity.ITEM_COSINE_SQL),
 ])
-def test_stream_over_whole_table_matches_batch_sql(spark, sf0001, name, job, sql):
-    assert_same(job(spark, sf0001), sf0001, sql)
+def test_stream_over_whole_table_matches_batch_sql(spark, odd, name, job, sql):
+    assert_same(job(spark, odd), odd, sql)
 
 
 def test_approx_genre_raters_within_five_percent(spark, odd):
