@@ -37,10 +37,11 @@ def cosine_from_sums(sums: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataF
             .filter(F.col("sim").isNotNull()))
 
 
-def mirrored(sims: DataFrame, only_when=None) -> DataFrame:
+def mirrored(sims: DataFrame, only_when=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add the reverse orientation of pairs in the same pass (no second aggregation).
 
-    ``only_when`` limits the reversal to rows where it holds.
+    ``only_when`` limits the reversal to rows where it holds; ``carry`` names
+    further symmetric columns to keep.
     """
     forward = F.struct(F.col("movie_a").alias("x"), F.col("movie_b").alias("y"))
     backward = F.struct(F.col("movie_b").alias("x"), F.col("movie_a").alias("y"))
@@ -48,8 +49,8 @@ def mirrored(sims: DataFrame, only_when=None) -> DataFrame:
     if only_when is not None:
         orientations = F.when(only_when, orientations).otherwise(F.array(forward))
     both = F.explode(orientations)
-    return (sims.select(both.alias("o"), "sim", "support")
-            .select(F.col("o.x").alias("movie_a"), F.col("o.y").alias("movie_b"), "sim", "support"))
+    return (sims.select(both.alias("o"), "sim", "support", *carry)
+            .select(F.col("o.x").alias("movie_a"), F.col("o.y").alias("movie_b"), "sim", "support", *carry))
 
 
 def item_cosine(valid: DataFrame) -> DataFrame:
