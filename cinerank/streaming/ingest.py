@@ -10,41 +10,42 @@ from cinerank.sources.lines import parse_rating_lines
 from cinerank.sources.tables import LINES_SCHEMA
 from cinerank.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
 
-TYPED_SCHEMA = ("file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, "
-                "ts bigint, value string")
+TYPED_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
+TYPED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "ts"]
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string"
 
 
 def run_rating_line_stream(spark: SparkSession, source_dir: str, output_dir: str,
                            glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Ingest rating export files as they arrive into ``<out>/ratings`` and ``<out>/quarantine``.
 
-    Each micro-batch is parsed once; accepted rows and rejected lines are written
-    under their batch id, so a replayed batch overwrites its own files.
+    Each micro-batch is parsed once and kept for its two writes; both tables
+    are written under the batch id, so a replayed batch overwrites its own files.
     """
     lines = file_stream(spark, source_dir, LINES_SCHEMA, glob, max_files_per_trigger)
     parsed = parse_rating_lines(lines)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = F.col("accepted")
-        out = batch.select(
-            "file_name", "line_no",
-            *[F.when(accepted, F.col(c)).alias(c) for c in ["user_id", "movie_id", "rating", "ts"]],
-            F.when(~accepted, F.col("value")).alias("value"),
-            F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"))
-        write_batch(out, f"{output_dir}/lines", batch_id, extra_partitions=["status"])
+        batch.persist()
+        try:
+            write_batch(batch.filter("accepted").select(*TYPED_COLUMNS),
+                        f"{output_dir}/ratings", batch_id)
+            write_batch(batch.filter(~F.col("accepted")).select("file_name", "line_no", "value"),
+                        f"{output_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(parsed, f"{output_dir}/_checkpoint", on_batch)
 
 
 def ingested_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
-    table = read_batches(spark, f"{output_dir}/lines", f"{TYPED_SCHEMA}, status string")
-    return (table.filter(F.col("status") == "accepted")
-            .select("file_name", "line_no", "user_id", "movie_id", "rating", "ts"))
+    """The typed ratings table written by the stream."""
+    return read_batches(spark, f"{output_dir}/ratings", TYPED_SCHEMA).drop("batch_id")
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    table = read_batches(spark, f"{output_dir}/lines", f"{TYPED_SCHEMA}, status string")
-    return table.filter(F.col("status") == "rejected").select("file_name", "line_no", "value")
+    """The rejected lines written by the stream."""
+    return read_batches(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
