@@ -5,5 +5,3 @@ item-based and factor-model recommendations, and the ingest jobs that turn raw
 rating and catalogue exports into typed tables.  Every operator is a lazy
 DataFrame-to-DataFrame function; nothing is collected to the driver.
 """
-
-__all__ = ["session"]

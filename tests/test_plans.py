@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinerank.plans import leaderboards, recommend, similarity
+from cinerank.plans import leaderboards, models, recommend, similarity
 
 
 def plan_text(df, capsys) -> str:
@@ -25,9 +25,16 @@ def test_filters_reach_the_scan(spark, sf0001, capsys):
 
 @pytest.mark.parametrize("query", [
     leaderboards.top_raters_total, leaderboards.genre_activity, similarity.similar_movies,
-    similarity.pair_support_counts, recommend.recommend_first_pair,
+    similarity.pair_support_counts, recommend.recommend_first_pair, recommend.recommend,
+    recommend.profile_coverage, models.cf_holdout_eval, models.approx_item_cosine,
 ])
 def test_no_python_or_cartesian(spark, sf0001, capsys, query):
     text = plan_text(query(spark, sf0001), capsys)
     for marker in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert marker not in text
+
+
+def test_pair_join_keeps_its_width(spark, sf0001, capsys):
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    text = plan_text(similarity.co_rating_pairs(spark, sf0001), capsys)
+    assert "hashpartitioning(user_id#" in text and f", {width}), REPARTITION_BY_NUM" in text
