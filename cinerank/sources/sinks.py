@@ -18,13 +18,16 @@ def write_json_report(df: DataFrame, output_dir: str) -> None:
 
 def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
                       partitions: int | None = None) -> None:
-    """Write a table hash-partitioned on its first key and sorted by all keys in each file.
+    """Write a table hash-partitioned on all its keys and sorted by them in each file.
 
-    Readers that filter or join on the key prune row groups through Parquet
-    min/max statistics, and every key lives in exactly one file.
+    Every key lives in exactly one file, each file is sorted, so row groups
+    carry narrow min/max ranges that readers filtering on the keys prune by.
+    Hashing all key columns spreads a first key that holds a large share of
+    the rows over many writer tasks.  (Range partitioning would also give
+    disjoint files, but its sampling pass evaluates the whole input twice.)
     """
     parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartition(parts, keys[0]).sortWithinPartitions(*keys)
+    (df.repartition(parts, *keys).sortWithinPartitions(*keys)
      .write.mode("errorifexists").parquet(path))
 
 
