@@ -1,12 +1,15 @@
 """Command-line jobs.
 
 Usage:
+    python -m cinerank.cli prepare <ratings_csv> <movies_csv> <data_dir>
     python -m cinerank.cli recommend <data_dir> <profile>
     python -m cinerank.cli leaderboard <total|genre_avg|user_avg> <data_dir> <output_dir>
     python -m cinerank.cli ingest-ratings <data_dir> <output_dir> [--strict]
     python -m cinerank.cli ingest-movies <data_dir> <output_dir>
 
-``data_dir`` holds the Parquet tables (``ratings``, ``movies``, ...).  The profile
+``data_dir`` holds the Parquet tables (``ratings``, ``movies``, ...); ``prepare``
+builds one from raw ``userId,movieId,rating,timestamp`` and ``movieId,title,genres``
+export files (a file, a folder or a glob each).  The profile
 is a Parquet table or a text file of ``user,movie,rating,timestamp`` lines.
 Output folders must not exist yet.  Set ``spark.checkpoint.dir`` (for example
 with ``--conf`` on ``spark-submit``) to a folder every executor can reach.
@@ -44,11 +47,11 @@ def print_recommendations(spark: SparkSession, data_dir: str, profile: str, out=
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) < 1 or argv[0] not in {"recommend", "leaderboard", "ingest-ratings", "ingest-movies"}:
+    if len(argv) < 1 or argv[0] not in {"prepare", "recommend", "leaderboard", "ingest-ratings", "ingest-movies"}:
         print(USAGE, file=sys.stderr)
         return 1
     command, args = argv[0], argv[1:]
-    expected = {"recommend": 2, "leaderboard": 3, "ingest-movies": 2}
+    expected = {"prepare": 3, "recommend": 2, "leaderboard": 3, "ingest-movies": 2}
     if (command in expected and len(args) != expected[command]) or \
             (command == "ingest-ratings" and len(args) not in (2, 3)) or \
             (command == "leaderboard" and args[0] not in REPORTS):
@@ -56,7 +59,9 @@ def main(argv: list[str]) -> int:
         return 1
     spark = build_session(f"cinerank-{command}")
     try:
-        if command == "recommend":
+        if command == "prepare":
+            ingest.prepare_data_folder(spark, args[0], args[1], args[2])
+        elif command == "recommend":
             print_recommendations(spark, args[0], args[1])
         elif command == "leaderboard":
             REPORTS[args[0]](spark, args[1], output_dir=args[2]).count()

@@ -47,3 +47,19 @@ def test_leaderboard_report_is_one_json_lines_file(spark, sf0001, tmp_path):
     assert all(1 <= len(r["leaders"]) <= 5 for r in rows)
     with pytest.raises(Exception):
         leaderboards.leaderboard_report_total(spark, sf0001, output_dir=out)
+
+
+def test_prepare_then_leaderboard_from_raw_exports(spark, tmp_path):
+    from cinerank.plans import ingest
+    # Made-up raw exports in the original CSV layout, with a header and a broken line.
+    (tmp_path / "ratings.csv").write_text(
+        "userId,movieId,rating,timestamp\n1,1,4.0,100\n1,2,3.0,101\n2,1,2.0,103\n2,2,x,104\n3,2,5.0,109\n")
+    (tmp_path / "movies.csv").write_text(
+        'movieId,title,genres\n1,Alpha (1995),Action|Comedy\n2,"Beta, The (1996)",Action\n')
+    data = str(tmp_path / "data")
+    ingest.prepare_data_folder(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "movies.csv"), data)
+    board = leaderboards.top_raters(spark, data).orderBy("genre", "rank").collect()
+    assert [(r.genre, r.user_id, r.genre_count) for r in board] == [
+        ("Action", 1, 2), ("Action", 2, 1), ("Action", 3, 1), ("Comedy", 1, 1), ("Comedy", 2, 1)]
+    rejected = spark.read.parquet(f"{data}/rejected_rating_lines.parquet").orderBy("line_no").collect()
+    assert [r.line_no for r in rejected] == [1, 5]
