@@ -3,7 +3,7 @@
 Usage:
     python -m cinerank.cli prepare <ratings_csv> <movies_csv> <data_dir>
     python -m cinerank.cli recommend <data_dir> <profile>
-    python -m cinerank.cli leaderboard <total|genre_avg|user_avg> <data_dir> <output_dir>
+    python -m cinerank.cli leaderboard <total|genre_avg|user_avg|all> <data_dir> <output_dir>
     python -m cinerank.cli ingest-ratings <data_dir> <output_dir> [--strict]
     python -m cinerank.cli ingest-movies <data_dir> <output_dir>
 
@@ -54,7 +54,7 @@ def main(argv: list[str]) -> int:
     expected = {"prepare": 3, "recommend": 2, "leaderboard": 3, "ingest-movies": 2}
     if (command in expected and len(args) != expected[command]) or \
             (command == "ingest-ratings" and len(args) not in (2, 3)) or \
-            (command == "leaderboard" and args[0] not in REPORTS):
+            (command == "leaderboard" and args[0] not in {*REPORTS, "all"}):
         print(USAGE, file=sys.stderr)
         return 1
     spark = build_session(f"cinerank-{command}")
@@ -63,6 +63,8 @@ def main(argv: list[str]) -> int:
             ingest.prepare_data_folder(spark, args[0], args[1], args[2])
         elif command == "recommend":
             print_recommendations(spark, args[0], args[1])
+        elif command == "leaderboard" and args[0] == "all":
+            leaderboards.leaderboard_reports(spark, args[1], args[2])
         elif command == "leaderboard":
             REPORTS[args[0]](spark, args[1], output_dir=args[2]).count()
         elif command == "ingest-ratings":

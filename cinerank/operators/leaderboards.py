@@ -33,6 +33,13 @@ def top_raters_genre_avg(rated: DataFrame, k: int = LEADERS) -> DataFrame:
             .select("genre", "rank", "user_id", "genre_count", "genre_avg"))
 
 
+def rank_by_count_and(stats: DataFrame, value_col: str, k: int = LEADERS) -> DataFrame:
+    """Rank ``genre, user_id, genre_count, <value_col>`` rows by count, the value, then user id."""
+    order = [F.desc("genre_count"), F.desc(value_col), F.asc("user_id")]
+    return (top_k_per_group(stats, ["genre"], order, k)
+            .select("genre", "rank", "user_id", "genre_count", value_col))
+
+
 def _top_raters_by_user_value(rated: DataFrame, user_values: DataFrame, value_col: str,
                               k: int) -> DataFrame:
     """Rank by genre count, then by a per-user value, then user id.

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.operators import genres as G
 from cinerank.operators import leaderboards as L
 from cinerank.operators import stats as S
 from cinerank.plans.sql_common import GENRES_CTE, RATED_CTE, VALID_CTE, round1
 from cinerank.session import fresh_dir
-from cinerank.sources.sinks import write_json_report
+from cinerank.functions import round_one_decimal
+from cinerank.operators.topk import top_k_with_ties
+from cinerank.sources.sinks import materialize, write_json_report
 from cinerank.sources.tables import read_movies, read_ratings, valid_ratings
 
 
@@ -189,3 +192,29 @@ def _report_sql(ranked_sql: str, metric: str) -> str:
 LEADERBOARD_REPORT_TOTAL_SQL = _report_sql(TOP_RATERS_TOTAL_SQL, "total_count")
 LEADERBOARD_REPORT_GENRE_AVG_SQL = _report_sql(TOP_RATERS_GENRE_AVG_SQL, "genre_avg")
 LEADERBOARD_REPORT_USER_AVG_SQL = _report_sql(TOP_RATERS_USER_AVG_SQL, "user_avg")
+
+
+def leaderboard_reports(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """All three leaderboard reports from one pass over the ratings.
+
+    Per-genre, per-user counts and averages and per-user totals and averages
+    are aggregated once and written to the shared folder; the three rankings
+    then read those small tables.  Writes ``<out>/total_count``,
+    ``<out>/genre_avg`` and ``<out>/user_avg`` (one JSON-lines file each) and
+    returns them as written.
+    """
+    valid = valid_ratings(read_ratings(spark, data_dir))
+    rated = G.rated_genres(valid, read_movies(spark, data_dir))
+    stats = materialize(S.genre_user_stats(rated), fresh_dir(spark, "genre-user-stats"))
+    candidates = top_k_with_ties(stats, ["genre"], [F.desc("genre_count")], L.LEADERS)
+    users = (S.user_stats(valid).join(candidates.select("user_id").distinct(), "user_id", "left_semi")
+             .withColumn("user_avg", round_one_decimal(F.col("user_avg"))))
+    users = materialize(users, fresh_dir(spark, "leader-user-stats"))
+    enriched = candidates.join(users, "user_id")
+    ranked = {
+        "total_count": L.rank_by_count_and(enriched, "total_count"),
+        "genre_avg": L.rank_by_count_and(stats.withColumn("genre_avg", round_one_decimal(F.col("genre_avg"))),
+                                         "genre_avg"),
+        "user_avg": L.rank_by_count_and(enriched, "user_avg"),
+    }
+    return {metric: _report(spark, df, metric, f"{output_dir}/{metric}") for metric, df in ranked.items()}

@@ -63,3 +63,15 @@ def test_prepare_then_leaderboard_from_raw_exports(spark, tmp_path):
         ("Action", 1, 2), ("Action", 2, 1), ("Action", 3, 1), ("Comedy", 1, 1), ("Comedy", 2, 1)]
     rejected = spark.read.parquet(f"{data}/rejected_rating_lines.parquet").orderBy("line_no").collect()
     assert [r.line_no for r in rejected] == [1, 5]
+
+
+def test_all_reports_in_one_job_match_the_single_jobs(spark, odd, tmp_path):
+    from tests.conftest import rows_of
+    together = leaderboards.leaderboard_reports(spark, odd, str(tmp_path / "all"))
+    singles = {
+        "total_count": leaderboards.leaderboard_report_total,
+        "genre_avg": leaderboards.leaderboard_report_genre_avg,
+        "user_avg": leaderboards.leaderboard_report_user_avg,
+    }
+    for metric, job in singles.items():
+        assert rows_of(together[metric]) == rows_of(job(spark, odd, output_dir=str(tmp_path / metric)))
