@@ -90,6 +90,9 @@ def similar_movies(sims: DataFrame, movies: DataFrame, k: int = NEIGHBOURS) -> D
 
 
 def pair_support_counts(valid: DataFrame) -> DataFrame:
-    """Histogram of co-rating support over unordered pairs (zero norms included)."""
-    sums = pair_sums(co_rating_pairs(valid))
-    return sums.groupBy("support").agg(F.count("*").alias("pairs"))
+    """Histogram of co-rating support over unordered pairs (zero norms included).
+
+    Only the count per pair is needed, so the pair aggregate carries no sums.
+    """
+    support = co_rating_pairs(valid).groupBy("movie_a", "movie_b").agg(F.count("*").alias("support"))
+    return support.groupBy("support").agg(F.count("*").alias("pairs"))
