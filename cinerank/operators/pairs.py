@@ -7,6 +7,8 @@ over several tasks instead of producing all of its pairs in one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ from cinerank.session import shuffle_partitions
 
 # History rows of one user joined in one task before the user is split.
 PAIR_ROWS_PER_SPLIT = 2048
+# Pair rows one join task should produce when the join width is sized by the data.
+PAIR_ROWS_PER_TASK = 4_000_000
+
+
+def pair_join_width(valid: DataFrame, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
+    """A width for the pair self-join sized by its output, not its input.
+
+    Counts the pairs to come, ``sum(n(n-1)/2)`` over users, from a map-side-combined
+    count per user (one small job), and allows ``rows_per_task`` pair rows per
+    task, never fewer tasks than the session's shuffle width.
+    """
+    n = F.col("_n").cast("double")
+    pairs = (valid.groupBy("user_id").agg(F.count("*").alias("_n"))
+             .agg(F.sum(n * (n - 1) / 2)).first()[0]) or 0
+    return max(shuffle_partitions(valid.sparkSession), math.ceil(pairs / rows_per_task))
 
 
 def _side(valid: DataFrame, suffix: str, with_ts: bool = False) -> DataFrame:
@@ -26,22 +43,24 @@ def _side(valid: DataFrame, suffix: str, with_ts: bool = False) -> DataFrame:
     return valid.select(*cols)
 
 
-def co_rating_pairs(valid: DataFrame, rows_per_split: int = PAIR_ROWS_PER_SPLIT) -> DataFrame:
+def co_rating_pairs(valid: DataFrame, rows_per_split: int = PAIR_ROWS_PER_SPLIT,
+                    width: int | None = None) -> DataFrame:
     """``user_id, movie_a, rating_a, movie_b, rating_b`` for co-rated movies, ``movie_a < movie_b``.
 
     Every pair of valid rows of one user with different movies appears once;
-    repeated rows pair once per copy.
+    repeated rows pair once per copy.  ``width`` is the join's task count
+    (default: the session's shuffle width; see ``pair_join_width``).
     """
     a = _side(valid, "a", with_ts=True)
     b = _side(valid, "b")
     pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
                        rows_per_split, condition=F.col("movie_a") < F.col("movie_b"),
-                       partitions=shuffle_partitions(valid.sparkSession))
+                       partitions=width or shuffle_partitions(valid.sparkSession))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b")
 
 
 def anchored_pairs(valid: DataFrame, anchor: DataFrame,
-                   rows_per_split: int = PAIR_ROWS_PER_SPLIT) -> DataFrame:
+                   rows_per_split: int = PAIR_ROWS_PER_SPLIT, width: int | None = None) -> DataFrame:
     """Co-rating pairs that touch an anchor movie, each enumerated once.
 
     ``movie_a`` is an anchor movie.  ``b_anchored`` tells whether ``movie_b`` is
@@ -57,7 +76,7 @@ def anchored_pairs(valid: DataFrame, anchor: DataFrame,
                       F.coalesce(F.col("_anchored"), F.lit(False)).alias("b_anchored"))
     cond = (F.col("movie_a") != F.col("movie_b")) & (~F.col("b_anchored") | (F.col("movie_a") < F.col("movie_b")))
     pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
-                       rows_per_split, condition=cond, partitions=shuffle_partitions(valid.sparkSession))
+                       rows_per_split, condition=cond, partitions=width or shuffle_partitions(valid.sparkSession))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b", "b_anchored")
 
 

@@ -53,17 +53,17 @@ def mirrored(sims: DataFrame, only_when=None, carry: tuple[str, ...] = ()) -> Da
             .select(F.col("o.x").alias("movie_a"), F.col("o.y").alias("movie_b"), "sim", "support", *carry))
 
 
-def item_cosine(valid: DataFrame) -> DataFrame:
+def item_cosine(valid: DataFrame, width: int | None = None) -> DataFrame:
     """Similarity of every co-rated pair, both orientations: ``movie_a, movie_b, sim, support``."""
-    return mirrored(cosine_from_sums(pair_sums(co_rating_pairs(valid))))
+    return mirrored(cosine_from_sums(pair_sums(co_rating_pairs(valid, width=width))))
 
 
-def anchored_cosine(valid: DataFrame, anchor: DataFrame) -> DataFrame:
+def anchored_cosine(valid: DataFrame, anchor: DataFrame, width: int | None = None) -> DataFrame:
     """``sim(a, b)`` for every anchor movie ``a`` and every movie ``b`` co-rated with it.
 
     Equal to the ``item_cosine`` rows whose ``movie_a`` is an anchor movie.
     """
-    sums = pair_sums(anchored_pairs(valid, anchor), extra_keys=("b_anchored",))
+    sums = pair_sums(anchored_pairs(valid, anchor, width=width), extra_keys=("b_anchored",))
     sims = cosine_from_sums(sums, extra_cols=("b_anchored",))
     return mirrored(sims, only_when=F.col("b_anchored"))
 
@@ -89,10 +89,10 @@ def similar_movies(sims: DataFrame, movies: DataFrame, k: int = NEIGHBOURS) -> D
             .select("movie_a", "rank", "movie_b", "title", "sim", "support"))
 
 
-def pair_support_counts(valid: DataFrame) -> DataFrame:
+def pair_support_counts(valid: DataFrame, width: int | None = None) -> DataFrame:
     """Histogram of co-rating support over unordered pairs (zero norms included).
 
     Only the count per pair is needed, so the pair aggregate carries no sums.
     """
-    support = co_rating_pairs(valid).groupBy("movie_a", "movie_b").agg(F.count("*").alias("support"))
+    support = co_rating_pairs(valid, width=width).groupBy("movie_a", "movie_b").agg(F.count("*").alias("support"))
     return support.groupBy("support").agg(F.count("*").alias("pairs"))
