@@ -28,26 +28,63 @@ def running_genre_user_sums(ratings_stream: DataFrame, movies: DataFrame) -> Dat
             .agg(F.count("*").alias("genre_count"), F.sum("rating").alias("genre_sum")))
 
 
+SNAPSHOT_EVERY = 10
+
+
 def run_genre_user_stats_stream(spark: SparkSession, source_dir: str, movies: DataFrame,
                                 output_dir: str, glob: str | None = None,
-                                max_files_per_trigger: int | None = None) -> None:
-    """Maintain ``<out>/changes``: after each batch, the new totals of every changed key."""
+                                max_files_per_trigger: int | None = None,
+                                snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Maintain ``<out>/changes`` and ``<out>/snapshots``.
+
+    After each batch the new totals of every changed key go to ``changes``;
+    every ``snapshot_every`` batches the whole keyed table is also written to
+    ``snapshots``, so reading the current table never goes back further than
+    the last snapshot.  A replayed batch rewrites the same files.
+    """
     stream = file_stream(spark, source_dir, RATINGS_SCHEMA, glob, max_files_per_trigger)
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         write_batch(changes, f"{output_dir}/changes", batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            write_batch(_current_sums(spark, output_dir, batch_id), f"{output_dir}/snapshots", batch_id)
 
     run_until_caught_up(running_genre_user_sums(stream, movies), f"{output_dir}/_checkpoint",
                         on_batch, output_mode="update")
 
 
-def current_genre_user_stats(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The keyed table as of the last batch: each key's row from its latest batch."""
+def _written_batches(table: DataFrame) -> list[int]:
+    """Batch ids present in a batch-keyed table, from its file listing (no data is read)."""
+    ids = set()
+    for path in table.inputFiles():
+        for part in path.split("/"):
+            if part.startswith(f"{BATCH_ID}="):
+                ids.add(int(part.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _current_sums(spark: SparkSession, output_dir: str, upto: int | None = None) -> DataFrame:
+    """``genre, user_id, genre_count, genre_sum`` as of batch ``upto`` (default: the last)."""
+    snapshots = read_batches(spark, f"{output_dir}/snapshots", STATS_SCHEMA)
     changes = read_batches(spark, f"{output_dir}/changes", STATS_SCHEMA)
+    if upto is not None:
+        snapshots = snapshots.filter(F.col(BATCH_ID) < upto)
+        changes = changes.filter(F.col(BATCH_ID) <= upto)
+    done = [b for b in _written_batches(snapshots) if upto is None or b < upto]
+    if done:
+        base = snapshots.filter(F.col(BATCH_ID) == done[-1])
+        changes = base.unionByName(changes.filter(F.col(BATCH_ID) > done[-1]))
     latest = F.max_by(F.struct("genre_count", "genre_sum"), F.col(BATCH_ID)).alias("v")
     return (changes.groupBy("genre", "user_id").agg(latest)
             .select("genre", "user_id", F.col("v.genre_count").alias("genre_count"),
-                    (F.col("v.genre_sum") / F.col("v.genre_count")).alias("genre_avg")))
+                    F.col("v.genre_sum").alias("genre_sum")))
+
+
+def current_genre_user_stats(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The keyed table as of the last batch: ``genre, user_id, genre_count, genre_avg``."""
+    return (_current_sums(spark, output_dir)
+            .select("genre", "user_id", "genre_count",
+                    (F.col("genre_sum") / F.col("genre_count")).alias("genre_avg")))
 
 
 def stream_genre_user_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

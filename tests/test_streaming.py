@@ -63,12 +63,14 @@ def test_top_raters_and_stats_stream(spark, sf0001, arrival):
     parts = write_parts(ratings, staging, "ts")
     run_in_two_sittings(parts, source, lambda: (
         genre_stats.run_top_raters_stream(spark, source, movies, f"{out}/top", max_files_per_trigger=1),
-        genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=1)))
+        genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=1,
+                                                snapshot_every=3)))
     rated = G.rated_genres(valid_ratings(ratings), movies)
     assert rows_of(genre_stats.current_top_raters(spark, f"{out}/top")) == rows_of(L.top_raters(rated))
     assert rows_of(genre_stats.current_genre_user_stats(spark, f"{out}/stats")) == rows_of(S.genre_user_stats(rated))
     batches = spark.read.parquet(f"{out}/top/top").select("batch_id").distinct().count()
     assert batches == PARTS
+    assert spark.read.parquet(f"{out}/stats/snapshots").select("batch_id").distinct().count() == 1
 
 
 def test_item_cosine_stream(spark, sf0001, arrival):
@@ -118,3 +120,17 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, arrival):
     rated = G.rated_genres(valid, movies)
     assert rows_of(genre_stats.current_genre_user_stats(spark, f"{out}/stats")) == rows_of(S.genre_user_stats(rated))
     assert rows_of(cosine.current_item_cosine(spark, out + "/cos")) == rows_of(SM.item_cosine(valid))
+
+
+def test_replayed_snapshot_batch(spark, sf0001, arrival):
+    source, staging, out = arrival
+    ratings = read_ratings(spark, sf0001)
+    movies = read_movies(spark, sf0001)
+    for i, part in enumerate(write_parts(ratings, staging, "ts")):
+        publish(part, source, i)
+    # Every batch writes a snapshot; the last one is then replayed over its own snapshot files.
+    genre_stats.run_genre_user_stats_stream(spark, source, movies, out, max_files_per_trigger=1, snapshot_every=1)
+    forget_last_commit(f"{out}/_checkpoint")
+    genre_stats.run_genre_user_stats_stream(spark, source, movies, out, max_files_per_trigger=1, snapshot_every=1)
+    rated = G.rated_genres(valid_ratings(ratings), movies)
+    assert rows_of(genre_stats.current_genre_user_stats(spark, out)) == rows_of(S.genre_user_stats(rated))
