@@ -15,7 +15,8 @@ from cinerank.operators.leaderboards import LEADERS
 from cinerank.operators.topk import top_k_per_group
 from cinerank.session import fresh_dir
 from cinerank.sources.tables import RATINGS_SCHEMA, read_movies, valid_ratings
-from cinerank.streaming.common import BATCH_ID, file_stream, read_batches, run_until_caught_up, write_batch
+from cinerank.streaming.common import (BATCH_ID, file_stream, read_batches, run_until_caught_up,
+                                       write_batch, written_batches)
 
 STATS_SCHEMA = "genre string, user_id bigint, genre_count bigint, genre_sum double"
 TOP_SCHEMA = "genre string, rank int, user_id bigint, genre_count bigint"
@@ -53,16 +54,6 @@ def run_genre_user_stats_stream(spark: SparkSession, source_dir: str, movies: Da
                         on_batch, output_mode="update")
 
 
-def _written_batches(table: DataFrame) -> list[int]:
-    """Batch ids present in a batch-keyed table, from its file listing (no data is read)."""
-    ids = set()
-    for path in table.inputFiles():
-        for part in path.split("/"):
-            if part.startswith(f"{BATCH_ID}="):
-                ids.add(int(part.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def _current_sums(spark: SparkSession, output_dir: str, upto: int | None = None) -> DataFrame:
     """``genre, user_id, genre_count, genre_sum`` as of batch ``upto`` (default: the last)."""
     snapshots = read_batches(spark, f"{output_dir}/snapshots", STATS_SCHEMA)
@@ -70,7 +61,7 @@ def _current_sums(spark: SparkSession, output_dir: str, upto: int | None = None)
     if upto is not None:
         snapshots = snapshots.filter(F.col(BATCH_ID) < upto)
         changes = changes.filter(F.col(BATCH_ID) <= upto)
-    done = [b for b in _written_batches(snapshots) if upto is None or b < upto]
+    done = [b for b in written_batches(snapshots) if upto is None or b < upto]
     if done:
         base = snapshots.filter(F.col(BATCH_ID) == done[-1])
         changes = base.unionByName(changes.filter(F.col(BATCH_ID) > done[-1]))

@@ -78,7 +78,7 @@ def test_item_cosine_stream(spark, sf0001, arrival):
     ratings = read_ratings(spark, sf0001)
     parts = write_parts(ratings, staging, "ts")
     run_in_two_sittings(parts, source, lambda: cosine.run_item_cosine_stream(
-        spark, source, out, max_files_per_trigger=1))
+        spark, source, out, max_files_per_trigger=1, snapshot_every=3))
     assert rows_of(cosine.current_item_cosine(spark, out)) == rows_of(SM.item_cosine(valid_ratings(ratings)))
 
 
