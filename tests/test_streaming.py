@@ -110,14 +110,18 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, arrival):
     movies = read_movies(spark, sf0001)
     for i, part in enumerate(write_parts(ratings, staging, "ts")):
         publish(part, source, i)
-    genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=2)
-    cosine.run_item_cosine_stream(spark, source, f"{out}/cos", max_files_per_trigger=2)
-    forget_last_commit(f"{out}/stats/_checkpoint")
-    forget_last_commit(f"{out}/cos/_checkpoint")
-    genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=2)
-    cosine.run_item_cosine_stream(spark, source, f"{out}/cos", max_files_per_trigger=2)
+    def run_all():
+        genre_stats.run_genre_user_stats_stream(spark, source, movies, f"{out}/stats", max_files_per_trigger=2)
+        genre_stats.run_top_raters_stream(spark, source, movies, f"{out}/top", max_files_per_trigger=2)
+        cosine.run_item_cosine_stream(spark, source, f"{out}/cos", max_files_per_trigger=2)
+
+    run_all()
+    for job in ["stats", "top", "cos"]:
+        forget_last_commit(f"{out}/{job}/_checkpoint")
+    run_all()
     valid = valid_ratings(ratings)
     rated = G.rated_genres(valid, movies)
+    assert rows_of(genre_stats.current_top_raters(spark, f"{out}/top")) == rows_of(L.top_raters(rated))
     assert rows_of(genre_stats.current_genre_user_stats(spark, f"{out}/stats")) == rows_of(S.genre_user_stats(rated))
     assert rows_of(cosine.current_item_cosine(spark, out + "/cos")) == rows_of(SM.item_cosine(valid))
 
