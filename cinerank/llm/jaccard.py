@@ -27,11 +27,12 @@ from pyspark.sql.types import LongType
 from cinerank.llm import rtree
 from cinerank.llm.components import connected_components
 from cinerank.llm.shingles import scramble, shingle_set
+from cinerank.llm.sieve import sifted
 from cinerank.llm.tables import keep, read_documents, small_arrow_batches
 
 ROWS, BANDS = 3, 32
-FIRST_BANDS = 6  # bands whose groups are joined to their smallest text
-GROUPS = 64
+FIRST_BANDS = 3  # bands whose groups are joined to their smallest text
+GROUPS = 256
 BLOCK = 1000  # texts compared in one unit of work: at most two blocks
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, ROWS * BANDS, dtype=np.uint64) | np.uint64(1)
@@ -64,11 +65,15 @@ def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return sketch
 
 
-def _pack_sets(words: int):
-    @arrow_udf("binary")
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text, words).tobytes() for text in texts.to_pylist()], pa.binary())
-    return pack
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents with these ids, and of a few more."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, words).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
+
+    return (sifted(docs.filter("text IS NOT NULL"), ids).select("doc_id", "text")
+            .mapInArrow(pack, "doc_id long, shingles binary"))
 
 
 @arrow_udf(LongType())
@@ -82,8 +87,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> Da
     """The pairs (a, b) whose shingle sets reach the threshold."""
     pairs = keep(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = keep(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-                .select("doc_id", _pack_sets(words)("text").alias("shingles")), "shingle-sets")
+    sets = keep(_shingle_sets(docs, needed, words), "shingle-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     size = (F.octet_length("a_set") + F.octet_length("b_set")) / 8
     return (pairs.join(side("b"), "b").join(side("a"), "a")
