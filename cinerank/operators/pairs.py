@@ -20,6 +20,8 @@ from cinerank.session import shuffle_partitions
 PAIR_ROWS_PER_SPLIT = 2048
 # Pair rows one join task should produce when the join width is sized by the data.
 PAIR_ROWS_PER_TASK = 4_000_000
+# Beyond this many tasks, each task streams more pairs instead.
+MOST_TASKS = 20_000
 
 
 def pair_join_width(valid: DataFrame, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
@@ -27,12 +29,13 @@ def pair_join_width(valid: DataFrame, rows_per_task: int = PAIR_ROWS_PER_TASK) -
 
     Counts the pairs to come, ``sum(n(n-1)/2)`` over users, from a map-side-combined
     count per user (one small job), and allows ``rows_per_task`` pair rows per
-    task, never fewer tasks than the session's shuffle width.
+    task, never fewer tasks than the session's shuffle width and at most
+    ``MOST_TASKS``.
     """
     n = F.col("_n").cast("double")
     pairs = (valid.groupBy("user_id").agg(F.count("*").alias("_n"))
              .agg(F.sum(n * (n - 1) / 2)).first()[0]) or 0
-    return max(shuffle_partitions(valid.sparkSession), math.ceil(pairs / rows_per_task))
+    return max(shuffle_partitions(valid.sparkSession), min(MOST_TASKS, math.ceil(pairs / rows_per_task)))
 
 
 def _side(valid: DataFrame, suffix: str, with_ts: bool = False) -> DataFrame:

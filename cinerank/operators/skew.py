@@ -4,11 +4,10 @@ A key whose rows outnumber ``rows_per_split`` is "heavy".  Its rows on one side
 of the join are spread over several buckets by a hash of their own columns,
 and its rows on the other side are copied into every bucket, so each task
 joins at most about ``rows_per_split`` rows of the split side.  Light keys keep
-a single bucket and join exactly as before.  Heavy keys come from a
-map-side-combined count, and only keys holding more than ``total / max_keys``
-rows are listed, so the list has fewer than ``max_keys`` entries whatever the
-data and broadcasting it is safe; keys below that bar are still joined
-exactly, only unsplit.
+a single bucket and join exactly as before.  Whether a key is heavy depends on
+its own rows only, never on the size of the table.  Heavy keys come from a
+map-side-combined count and are joined like any table: Spark broadcasts them
+while they are few.
 """
 
 from __future__ import annotations
@@ -18,30 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the broadcast list of heavy keys (about 2 MB of longs).
-MAX_HEAVY_KEYS = 100_000
 BUCKET = "_bucket"
 SPLITS = "_splits"
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int,
-               max_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows and the number of splits each needs.
-
-    The bar is raised to ``total / max_keys`` rows when that is higher: since
-    the counts add up to ``total``, fewer than ``max_keys`` keys can pass it.
-    """
+def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
+    """Keys with more than ``rows_per_split`` rows and the number of splits each needs."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    bar = F.greatest(F.lit(rows_per_split).cast("double"), total / F.lit(max_keys))
-    return (counts.filter(F.col("_rows") > bar)
+    return (counts.filter(F.col("_rows") > rows_per_split)
             .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias(SPLITS)))
 
 
 def with_split_bucket(df: DataFrame, heavy: DataFrame, keys: Sequence[str],
                       spread_by: Sequence[Column]) -> DataFrame:
     """Tag rows with a bucket: a hash of ``spread_by`` for heavy keys, 0 otherwise."""
-    tagged = df.join(F.broadcast(heavy), list(keys), "left")
+    tagged = df.join(heavy, list(keys), "left")
     bucket = F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*spread_by), F.col(SPLITS)).cast("int"))
     return tagged.withColumn(BUCKET, bucket).drop(SPLITS)
@@ -49,7 +39,7 @@ def with_split_bucket(df: DataFrame, heavy: DataFrame, keys: Sequence[str],
 
 def with_copied_buckets(df: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy each row of a heavy key into every bucket of that key."""
-    tagged = df.join(F.broadcast(heavy), list(keys), "left")
+    tagged = df.join(heavy, list(keys), "left")
     last = F.coalesce(F.col(SPLITS), F.lit(1)) - 1
     return tagged.withColumn(BUCKET, F.explode(F.sequence(F.lit(0), last))).drop(SPLITS)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_json_report(df: DataFrame, output_dir: str) -> None:
@@ -20,15 +21,16 @@ def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
                       partitions: int | None = None) -> None:
     """Write a table hash-partitioned on all its keys and sorted by them in each file.
 
-    Every key lives in exactly one file, each file is sorted, so row groups
-    carry narrow min/max ranges that readers filtering on the keys prune by.
-    Hashing all key columns spreads a first key that holds a large share of
-    the rows over many writer tasks.  (Range partitioning would also give
-    disjoint files, but its sampling pass evaluates the whole input twice.)
+    Each file is sorted, so row groups carry narrow min/max ranges that readers
+    filtering on the keys prune by.  Hashing all key columns spreads a first key
+    that holds a large share of the rows over many writer tasks.  Unless
+    ``partitions`` fixes their number, files follow the data: small partitions are
+    merged and large ones split towards the session's advisory partition size.
+    (Range partitioning would also give disjoint files, but its sampling pass
+    evaluates the whole input twice.)
     """
-    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartition(parts, *keys).sortWithinPartitions(*keys)
-     .write.mode("errorifexists").parquet(path))
+    dealt = df.repartition(partitions, *keys) if partitions else df.hint("rebalance", *[F.col(k) for k in keys])
+    dealt.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cinerank.operators.leaderboards import LEADERS
 from cinerank.operators.topk import top_k_per_group
 from cinerank.session import fresh_dir
 from cinerank.sources.tables import RATINGS_SCHEMA, read_movies, valid_ratings
-from cinerank.streaming.common import (BATCH_ID, file_stream, read_batches, run_until_caught_up,
+from cinerank.streaming.common import (BATCH_ID, file_stream, read_batches, run_until_caught_up, table_files,
                                        write_batch, written_batches)
 
 STATS_SCHEMA = "genre string, user_id bigint, genre_count bigint, genre_sum double"
@@ -81,7 +81,7 @@ def current_genre_user_stats(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_genre_user_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the ratings of a data folder to completion; return the per-genre, per-user stats."""
     out = output_dir or fresh_dir(spark, "stream-genre-stats")
-    run_genre_user_stats_stream(spark, data_dir, read_movies(spark, data_dir), out, glob="ratings.parquet")
+    run_genre_user_stats_stream(spark, table_files(data_dir, "ratings"), read_movies(spark, data_dir), out)
     return current_genre_user_stats(spark, out)
 
 
@@ -122,5 +122,5 @@ def current_top_raters(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_top_raters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the ratings of a data folder to completion; return the five top raters per genre."""
     out = output_dir or fresh_dir(spark, "stream-top-raters")
-    run_top_raters_stream(spark, data_dir, read_movies(spark, data_dir), out, glob="ratings.parquet")
+    run_top_raters_stream(spark, table_files(data_dir, "ratings"), read_movies(spark, data_dir), out)
     return current_top_raters(spark, out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.session import fresh_dir
 from cinerank.sources.lines import parse_rating_lines
 from cinerank.sources.tables import LINES_SCHEMA
-from cinerank.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from cinerank.streaming.common import file_stream, read_batches, run_until_caught_up, table_files, write_batch
 
 TYPED_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
 TYPED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "ts"]
@@ -51,5 +51,5 @@ def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the rating export lines of a data folder to completion; return the typed rows."""
     out = output_dir or fresh_dir(spark, "stream-ingest")
-    run_rating_line_stream(spark, data_dir, out, glob="rating_lines.parquet")
+    run_rating_line_stream(spark, table_files(data_dir, "rating_lines"), out)
     return ingested_ratings(spark, out)

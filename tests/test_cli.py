@@ -26,7 +26,7 @@ def test_missing_profile_fails(spark, sf0001, tmp_path):
 def test_printed_recommendations_from_text_profile(spark, sf0001, tmp_path):
     profile = tmp_path / "personal.txt"
     # A made-up personal profile in the export format, with a header line.
-    profile.write_text("userId,movieId,rating,timestamp\n0,1,4,1463881831\n0,2,5,1463881831\n0,3,0,1463881831\n")
+    profile.write_text("userId,movieId,rating,timestamp\n7,12,3.5,1700000001\n7,1,4.5,1700000002\n7,5,0,1700000003\n")
     out = io.StringIO()
     cli.print_recommendations(spark, sf0001, str(profile), out=out)
     lines = out.getvalue().splitlines()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,10 +13,11 @@ from cinerank.operators import genres as G
 from cinerank.operators import leaderboards as L
 from cinerank.operators import similarity as SM
 from cinerank.operators import stats as S
-from cinerank.plans import ingest
+from cinerank.plans import ingest, leaderboards, similarity
 from cinerank.sources.tables import read_movies, read_ratings, read_table, valid_ratings
 from cinerank.streaming import cosine, genre_stats
 from cinerank.streaming import ingest as stream_ingest
+from cinerank.streaming.common import read_batches
 from tests.conftest import rows_of
 
 PARTS = 4
@@ -138,3 +140,24 @@ def test_replayed_snapshot_batch(spark, sf0001, arrival):
     genre_stats.run_genre_user_stats_stream(spark, source, movies, out, max_files_per_trigger=1, snapshot_every=1)
     rated = G.rated_genres(valid_ratings(ratings), movies)
     assert rows_of(genre_stats.current_genre_user_stats(spark, out)) == rows_of(S.genre_user_stats(rated))
+
+
+@pytest.mark.parametrize("stored_as", ["one file", "part files"])
+def test_streams_read_tables_stored_either_way(spark, sf0001, tmp_path, stored_as):
+    data = sf0001
+    if stored_as == "part files":
+        data = str(tmp_path)
+        for name in ("ratings", "movies", "rating_lines"):
+            read_table(spark, sf0001, name).repartition(3).write.parquet(f"{data}/{name}.parquet")
+    assert rows_of(genre_stats.stream_top_raters(spark, data)) == rows_of(leaderboards.top_raters(spark, data))
+    assert (rows_of(genre_stats.stream_genre_user_stats(spark, data))
+            == rows_of(leaderboards.genre_user_stats(spark, data)))
+    assert cosine.stream_item_cosine(spark, data).count() == similarity.item_cosine(spark, data).count() > 0
+    assert rows_of(stream_ingest.stream_ingest_ratings(spark, data)) == rows_of(ingest.ingest_ratings(spark, data))
+
+
+def test_lost_history_is_an_error(spark, tmp_path):
+    absent = str(tmp_path / "history")
+    assert read_batches(spark, absent, "user_id bigint", before=0).count() == 0
+    with pytest.raises(AnalysisException):
+        read_batches(spark, absent, "user_id bigint", before=1)
