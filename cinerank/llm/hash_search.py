@@ -3,7 +3,7 @@
 A table hashes a unit vector to a bucket by rounding down SLOTS random projections.  A
 query visits a shard's buckets in the order of estimated success: by the squared distance
 from its projections to the bucket's slots, its own bucket first.  It stops once they hold
-``visited`` of the shard's vectors.  What it meets in any table is scored exactly.
+``visited`` of the shard's vectors, and ten times as many as it wants.  What it meets in any table is scored exactly.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ def unit(x: np.ndarray) -> np.ndarray:
 def probe_search(k: int, visited: float):
     def search(query_ids, queries, least, ids, x):
         q, x = unit(queries), unit(x)
+        enough = max(visited * len(x), 10 * k)
         met = np.zeros((len(q), len(x)), bool)
         shift = np.random.default_rng(12).random((TABLES, SLOTS))
         for table, directions in enumerate(_directions(x.shape[1])):
@@ -44,7 +45,7 @@ def probe_search(k: int, visited: float):
                 order = np.argsort((beside * beside).sum(axis=2), axis=1, kind="stable")
                 before = np.cumsum(sizes[order], axis=1) - sizes[order]
                 chosen = np.zeros(order.shape, bool)
-                np.put_along_axis(chosen, order, before < visited * len(x), axis=1)
+                np.put_along_axis(chosen, order, before < enough, axis=1)
                 met[start:start + 64] |= chosen[:, bucket.ravel()]
         found = [], [], []
         for i in range(len(q)):

@@ -162,7 +162,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
 
     ``docs`` has doc_id, lang and text, ``trusted`` the doc_ids of good texts.  Four fifths
     of these teach the model, the others set each language's threshold: the ``quantile`` of
-    their perplexities.  A language without any takes the highest threshold of the others;
+    their perplexities, with a margin that shrinks with their number.  A language without any takes the highest threshold of the others;
     without trusted text everything is kept.  Null and empty texts aren't kept.
     """
     taught = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
@@ -170,7 +170,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     good = sifted(docs, ids.filter(taught)).join(ids.filter(taught), "doc_id", "left_semi")
     scored = keep(docs.select("doc_id", "lang").join(perplexities(docs, fit(good)), "doc_id", "left"), "perplexities")
     limits = (scored.join(ids.filter(~taught), "doc_id", "left_semi").groupBy("lang")
-              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
+              .agg((F.percentile_approx("perplexity", quantile, 10_000)
+                    * (1 + 2 / F.sqrt(F.count("perplexity").cast("double")))).alias("threshold")))
     highest = limits.agg(F.max("threshold")).first()[0]
     limit = F.coalesce("threshold", F.lit(highest if highest is not None else float("inf")))
     return (scored.alias("s").join(limits.alias("l"), F.expr("s.lang <=> l.lang"), "left")
