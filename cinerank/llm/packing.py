@@ -134,7 +134,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE)
         tokenizer = word_tokenizer(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), map(tokenizer.encode, batch.column(1).to_pylist())):
                 ids += end
                 rows += [(doc_id, start // sequence, start, min(sequence, len(ids) // 4 - start),
                           ids[4 * start:4 * (start + sequence)]) for start in range(0, len(ids) // 4, sequence)]

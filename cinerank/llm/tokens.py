@@ -1,73 +1,74 @@
-"""Token ids of whole texts from a word-based BPE tokenizer, with every distinct word encoded once."""
+"""Token ids of whole texts from a word-based BPE tokenizer, with frequent words encoded once."""
 
 from __future__ import annotations
 
 import json
 import re
+import unicodedata
+from array import array
 from functools import lru_cache
 
-import numpy as np
+import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 400_000
-# Lower-case letters and punctuation that the tokenizer separates, but neither normalises nor treats specially.
-PLAIN = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
+REMEMBERED = 400_000
+# The tokenizer's own split of lower-cased text, and a faster one for text in common letters.
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+COMMON = re.compile(r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[!-/:-@\[-`{-~]+")
+UNCOMMON = re.compile(r"[^ \t-\r!-~ß-öø-ÿ]")
 
 
-class WordTokenizer:
-    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
+class Pieces(dict):
+    """Little-endian unsigned 32-bit ids by piece of text, made when first asked for.
 
-    White space always separates tokens and is dropped, so a text's ids are those of its
-    words in turn.  Words of plain letters and punctuation go to the BPE model piece by
-    piece, which is several times faster; any other word goes through the full tokenizer.
+    Pieces are forgotten once REMEMBERED others have been asked for since.
     """
 
+    def __init__(self, definition: str):
+        self.model = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None}))
+        self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("I", self.model.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
+class WordTokenizer:
+    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, several times faster."""
+
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
-        plain = json.loads(definition) | {"normalizer": None}
-        self.plain = Tokenizer.from_str(json.dumps(plain))
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; none for null."""
-        words = [self._words(text or "") for text in texts]
-        new = {word for text in words for word in text if word not in self.known}
-        if len(new) + len(self.known) > CACHED_WORDS:
-            self.known = {}
-            new = {word for text in words for word in text}
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
-
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        # Control strings are matched with their case; a capital sigma's lower case depends on its place.
-        if "<|" not in text and "Σ" not in text:
-            text = text.lower()
-        return text.encode("utf-8", "replace").split()
-
-    def _learn(self, words: set[bytes]) -> None:
-        pieces, odd = {}, []
-        for word in words:
-            text = word.decode()
-            parts = PLAIN.findall(text)
-            if "<|" in text or sum(map(len, parts)) != len(text):
-                odd.append(word)
-            else:
-                pieces[word] = parts
-        distinct = sorted({part for parts in pieces.values() for part in parts})
-        if distinct:
-            found = self.plain.encode(distinct, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            bounds = (4 * np.searchsorted(found.word_ids, np.arange(len(distinct) + 1))).tolist()
-            piece_ids = {part: ids[a:b] for part, a, b in zip(distinct, bounds, bounds[1:])}
-            for word, parts in pieces.items():
-                self.known[word] = b"".join([piece_ids[part] for part in parts])
-        for word, found in zip(odd, self.full.encode_batch([w.decode() for w in odd], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.ids = Pieces(definition).__getitem__
+
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids; none for null."""
+        if not text:
+            return b""
+        if "<|" in text:  # may hold control strings, which the tokenizer looks for first
+            return self._in_full(text)
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        # The tokenizer lower-cases letter by letter; Python looks at a capital sigma's neighbours.
+        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+        if not UNCOMMON.search(text):
+            return b"".join(map(self.ids, COMMON.findall(text)))
+        # Whether a character that one Unicode version lacks is a letter depends on the version.
+        if any(unicodedata.category(c) == "Cn" for c in set(text)):
+            return self._in_full(text)
+        return b"".join(map(self.ids, SPLIT.findall(text)))
+
+    def _in_full(self, text: str) -> bytes:
+        return array("I", self.full.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this process; its words stay known from task to task."""
+    """The tokenizer of this process; pieces stay known from task to task."""
     return WordTokenizer(definition)
