@@ -1,8 +1,8 @@
 """Co-rating pairs: two ratings of one user, one per movie.
 
 The number of pairs grows with the square of a user's history, so the self-join
-on ``user_id`` goes through ``split_join``: a user with a long history is spread
-over several tasks instead of producing all of its pairs in one.
+on ``user_id`` goes through ``split_join``: a long history is cut into blocks, and
+each pair of blocks is joined on its own.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.skew import split_join
+from cinerank.operators.skew import heavy_keys, split_join
 from cinerank.operators.topk import top_k_per_group
 from cinerank.session import shuffle_partitions
 
-# History rows of one user joined in one task before the user is split.
+# Longer histories are cut into blocks of about this many rows.
 PAIR_ROWS_PER_SPLIT = 2048
 # Pair rows one join task should produce when the join width is sized by the data.
 PAIR_ROWS_PER_TASK = 4_000_000
@@ -56,8 +56,8 @@ def co_rating_pairs(valid: DataFrame, rows_per_split: int = PAIR_ROWS_PER_SPLIT,
     """
     a = _side(valid, "a", with_ts=True)
     b = _side(valid, "b")
-    pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
-                       rows_per_split, condition=F.col("movie_a") < F.col("movie_b"),
+    pairs = split_join(a, b, ["user_id"], rows_per_split, condition=F.col("movie_a") < F.col("movie_b"),
+                       heavy=heavy_keys(valid, None, ["user_id"], rows_per_split),
                        partitions=width or shuffle_partitions(valid.sparkSession))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b")
 
@@ -78,8 +78,8 @@ def anchored_pairs(valid: DataFrame, anchor: DataFrame,
     b = tagged.select("user_id", F.col("movie_id").alias("movie_b"), F.col("rating").alias("rating_b"),
                       F.coalesce(F.col("_anchored"), F.lit(False)).alias("b_anchored"))
     cond = (F.col("movie_a") != F.col("movie_b")) & (~F.col("b_anchored") | (F.col("movie_a") < F.col("movie_b")))
-    pairs = split_join(a, b, ["user_id"], [F.col("movie_a"), F.col("rating_a"), F.col("ts_a")],
-                       rows_per_split, condition=cond, partitions=width or shuffle_partitions(valid.sparkSession))
+    pairs = split_join(a, b, ["user_id"], rows_per_split, condition=cond,
+                       heavy=heavy_keys(valid, None, ["user_id"], rows_per_split), partitions=width or shuffle_partitions(valid.sparkSession))
     return pairs.select("user_id", "movie_a", "rating_a", "movie_b", "rating_b", "b_anchored")
 
 
