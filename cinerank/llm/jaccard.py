@@ -101,8 +101,10 @@ def _groups_of(keys: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _tree_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pairs_in(rows: pa.Table) -> pa.RecordBatch:
-        cells, ids, component, side = (rows[c].to_numpy() for c in ("cell", "doc_id", "component", "side"))
+        cells, ids, component, side, band = (
+            rows[c].to_numpy() for c in ("cell", "doc_id", "component", "side", "band"))
         points = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<i4").reshape(-1, GROUPS)
+        keys = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         found = [np.zeros((0, 2), np.int64)]
         for start, end in _groups_of(cells):
             left = start + np.flatnonzero(side[start:end] <= 0)
@@ -110,8 +112,9 @@ def _tree_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             if len(left) and len(right):
                 q, p = rtree.overlap_join(points[left], points[right], percent)
                 a, b = left[q], right[p]
-                apart = component[a] != component[b]
-                found.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], axis=1)[apart])
+                a, b = a[component[a] != component[b]], b[component[a] != component[b]]
+                first = (keys[a] == keys[b]).argmax(axis=1) == band[a]  # texts may share several groups
+                found.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], axis=1)[first])
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
@@ -133,17 +136,17 @@ def _tree_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def _candidates_across(bands: DataFrame, component: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share a group and pass the R-tree's bound."""
     placed = (bands.join(component, bands["doc_id"] == component["id"], "left")
-              .select("doc_id", "key", F.coalesce("component", "doc_id").alias("component")))
+              .select("doc_id", "band", "key", F.coalesce("component", "doc_id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.count("*").alias("members"))
              .filter("low < high").select("key", F.ceil(F.col("members") / BLOCK).alias("blocks")))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     cells = (placed.join(mixed, "key").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("doc_id", "component", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
+             .select("doc_id", "component", "band", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
                      F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    return (cells.join(texts.select("doc_id", "counts"), "doc_id")
-            .select("cell", "doc_id", "component", "side", "counts")
+    return (cells.join(texts.select("doc_id", "counts", "bands"), "doc_id")
+            .select("cell", "doc_id", "component", "side", "band", "counts", "bands")
             .repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(_tree_pairs(percent), "a long, b long").distinct())
 
