@@ -18,9 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType
+from tokenizers import Tokenizer
 
 from cinerank.llm.tables import keep, read_documents, small_arrow_batches
 from cinerank.llm.tokens import word_tokenizer
@@ -179,9 +181,24 @@ def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.js
         return file.read()
 
 
+def _stored_as(ids: Column, now: str, then: str) -> Column:
+    """The same ids as numbers of another width."""
+    @arrow_udf(BinaryType())
+    def convert(column: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(v, now).astype(then).tobytes() for v in column.to_pylist()], pa.binary())
+    return convert(ids)
+
+
 def pack_documents(docs: DataFrame, definition: str, sequence: int = SEQUENCE) -> DataFrame:
-    """Training sequences: every piece of every document with its token ids and its place."""
-    return place_pieces(tokenized_pieces(docs, definition, sequence), sequence)
+    """Training sequences: every piece of every document with its token ids and its place.
+
+    Ids of a vocabulary that fits into 16 bits are stored and shuffled at half their width.
+    """
+    pieces = tokenized_pieces(docs, definition, sequence)
+    if Tokenizer.from_str(definition).get_vocab_size() > 1 << 16:
+        return place_pieces(pieces, sequence)
+    placed = place_pieces(pieces.withColumn("ids", _stored_as(F.col("ids"), "<u4", "<u2")), sequence)
+    return placed.withColumn("ids", _stored_as(F.col("ids"), "<u2", "<u4"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
