@@ -18,10 +18,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from cinerank.llm.tables import keep, read_documents, small_arrow_batches
@@ -122,11 +121,11 @@ class Places:
         return self.sequence[run] + sequence, self.offset[run] + nth * length
 
 
-def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE, stored: str = "<u4") -> DataFrame:
     """Documents as pieces of at most ``sequence`` tokens: (doc_id, piece, start, length, ids).
 
     ``docs`` has doc_id and text.  A document is its text's ids and the end-of-text id, so
-    a null or empty text is one token.  ``ids`` are little-endian unsigned 32-bit numbers.
+    a null or empty text is one token.  ``ids`` are numbers of the numpy type ``stored``.
     """
     small_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -139,7 +138,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE)
             for doc_id, ids in zip(batch.column(0).to_pylist(), map(tokenizer.encode, batch.column(1).to_pylist())):
                 ids += end
                 rows += [(doc_id, start // sequence, start, min(sequence, len(ids) // 4 - start),
-                          ids[4 * start:4 * (start + sequence)]) for start in range(0, len(ids) // 4, sequence)]
+                          np.frombuffer(ids[4 * start:4 * (start + sequence)], "<u4").astype(stored).tobytes()) for start in range(0, len(ids) // 4, sequence)]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -181,24 +180,13 @@ def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.js
         return file.read()
 
 
-def _stored_as(ids: Column, now: str, then: str) -> Column:
-    """The same ids as numbers of another width."""
-    @arrow_udf(BinaryType())
-    def convert(column: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(v, now).astype(then).tobytes() for v in column.to_pylist()], pa.binary())
-    return convert(ids)
-
-
 def pack_documents(docs: DataFrame, definition: str, sequence: int = SEQUENCE) -> DataFrame:
     """Training sequences: every piece of every document with its token ids and its place.
 
-    Ids of a vocabulary that fits into 16 bits are stored and shuffled at half their width.
+    Ids of a vocabulary that fits into 16 bits take two bytes each, others four.
     """
-    pieces = tokenized_pieces(docs, definition, sequence)
-    if Tokenizer.from_str(definition).get_vocab_size() > 1 << 16:
-        return place_pieces(pieces, sequence)
-    placed = place_pieces(pieces.withColumn("ids", _stored_as(F.col("ids"), "<u4", "<u2")), sequence)
-    return placed.withColumn("ids", _stored_as(F.col("ids"), "<u2", "<u4"))
+    narrow = Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16
+    return place_pieces(tokenized_pieces(docs, definition, sequence, "<u2" if narrow else "<u4"), sequence)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def test_every_token_has_its_place(documents):
     rows = pack_documents(docs.union(docs.limit(3)), tokenizer_definition(), sequence=64).collect()
     whole, packed = defaultdict(dict), defaultdict(list)
     for r in rows:
-        assert r.length == len(r.ids) // 4 <= 64
-        whole[r.doc_id][r.start] = ids(r.ids)
+        assert r.length == len(r.ids) // 2 <= 64
+        whole[r.doc_id][r.start] = array("H", r.ids).tolist()
         packed[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
         joined = [x for _, part in sorted(whole[i].items()) for x in part]
