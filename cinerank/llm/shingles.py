@@ -16,7 +16,7 @@ _SPACE[[32, *range(9, 14)]] = True
 _BYTE[_SPACE] = 0
 _BASE = U(0x9E3779B97F4A7C15)
 _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | U(1)
-_powers = np.ones(1, np.uint64)
+_powers = np.zeros(0, np.uint64)
 
 
 def _power_table(length: int) -> np.ndarray:
