@@ -13,6 +13,7 @@ from cinerank.sources.tables import table_path
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS_SCHEMA = "vec_id bigint, embedding array<float>, label int"
 LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
+BENCHMARK_SCHEMA = "item_id bigint, text string"
 CONVERSATIONS_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
@@ -28,6 +29,10 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS_SCHEMA).parquet(table_path(data_dir, "labels"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(BENCHMARK_SCHEMA).parquet(table_path(data_dir, "benchmark"))
+
+
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CONVERSATIONS_SCHEMA).parquet(table_path(data_dir, "conversations"))
 
