@@ -21,14 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import LongType
 
 from cinerank.llm import rtree
 from cinerank.llm.components import connected_components
 from cinerank.llm.shingles import scramble, shingle_set
-from cinerank.llm.sieve import sifted
 from cinerank.llm.tables import keep, read_documents, small_arrow_batches
+from cinerank.llm.verification import verified
 
 ROWS, BANDS = 3, 32
 FIRST_BANDS = 3  # bands whose groups are joined to their smallest text
@@ -65,35 +63,6 @@ def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return sketch
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shingles) of the documents with these ids, and of a few more."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text, words).tobytes() for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
-
-    return (sifted(docs.filter("text IS NOT NULL"), ids).select("doc_id", "text")
-            .mapInArrow(pack, "doc_id long, shingles binary"))
-
-
-@arrow_udf(LongType())
-def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    """How many shingles two packed sets have in common."""
-    return pa.array([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-                     for a, b in zip(left.to_pylist(), right.to_pylist())], pa.int64())
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the threshold."""
-    pairs = keep(pairs, "candidates")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = keep(_shingle_sets(docs, needed, words), "shingle-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    size = (F.octet_length("a_set") + F.octet_length("b_set")) / 8
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .filter((100 + percent) * _shared("a_set", "b_set") >= percent * size).select("a", "b"))
-
-
 def _groups_of(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else []
     yield from zip(starts, [*starts[1:], len(keys)])
@@ -174,9 +143,9 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
     bands = keep(every.join(shared, "key").select("doc_id", "band", "key", "least"), "bands")
     nearest = (bands.filter((F.col("band") < FIRST_BANDS) & (F.col("doc_id") > F.col("least")))
                .select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = keep(_verified(nearest, docs, percent, words), "near-copies")
+    links = keep(verified(nearest, docs, percent, words), "near-copies")
     across = _candidates_across(bands, connected_components(links), texts, percent)
-    links = links.union(_verified(across, docs, percent, words))
+    links = links.union(verified(across, docs, percent, words))
 
     component = connected_components(links)
     return (sketches.select("doc_id", "n_shingles", "digest").join(equal, "digest", "left")

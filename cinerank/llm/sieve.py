@@ -8,26 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-BITS = 1 << 24
+from cinerank.llm.bitmap import bitmap_of, may_hold
 
 
 def sifted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``, and few others.
 
-    A join would shuffle every text.  Instead one bit is set for each id's hash, and the
-    bits, 2 MB for any number of ids, go to the documents.  Rows whose hash meets another
-    id's pass too, so an exact join may follow on what is left.  Null ids never pass.
+    A join would shuffle every text.  Instead a bitmap of the ids' hashes, of bounded size,
+    goes to the documents.  Rows whose hash meets another id's pass too, so an exact join
+    may follow on what is left.  Null ids never pass.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
-    rows = (ids.select(place.alias("place")).selectExpr("place div 32 AS word", "shiftleft(1, int(place % 32)) AS bit")
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    words = np.zeros(BITS // 32, "<i4")
-    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    sieve = docs.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+    sieve = docs.sparkSession.sparkContext.broadcast(bitmap_of(ids.select(F.xxhash64("doc_id").alias("id"))))
 
     @arrow_udf("boolean")
-    def passes(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array((sieve.value[at >> 3] >> (at & 7) & 1).astype(bool))
+    def passes(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_hold(sieve.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return docs.filter("doc_id IS NOT NULL").filter(passes(place))
+    return docs.filter("doc_id IS NOT NULL").filter(passes(F.xxhash64("doc_id")))

@@ -18,17 +18,18 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def smallest_reachable(sets):
+def smallest_reachable(sets, percent=75):
     label = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     return label
 
 
-def test_matches_all_pairs(documents):
+def edited_copies():
+    """Made-up texts, each with copies that differ in more and more words, half of them with one passage added."""
     rng = random.Random(4)
     texts = [None, "", " \n", "one two", "One  TWO", "one two three four five", "É é", "x" * 5000]
     passage = " ".join(f"common{i}" for i in range(30))
@@ -40,6 +41,11 @@ def test_matches_all_pairs(documents):
                 copy[rng.randrange(len(copy))] = f"e{rng.randrange(10**6)}"
             texts.append(" ".join(copy) + (f" {passage}" if rng.random() < 0.5 else ""))
     texts += texts[-5:]
+    return texts
+
+
+def test_matches_all_pairs(documents):
+    texts = edited_copies()
     docs = documents(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs.union(docs.limit(4))).collect()}
     sets = [shingles(t) for t in texts]
