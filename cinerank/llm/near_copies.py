@@ -9,8 +9,9 @@ Candidates are never all pairs of a group:
 
 1. Every text is compared with the smallest of each of its groups.
 2. Where a group still holds texts of several components, those outside its largest one
-   are compared with the rest of the group, block by block.  At first each brings back its
-   likeliest partner in every other component, and then, where components still meet, all.
+   are compared with the rest of the group, block by block.  A block yields the texts that
+   are part of any likely pair, not the pairs.  Their shingle sets then meet in the same
+   block, and one true link for a text and another component is enough.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ from pyspark.sql.functions import arrow_udf
 from cinerank.llm.components import connected_components
 from cinerank.llm.shingles import scramble, shingle_set
 from cinerank.llm.tables import keep, read_documents, small_arrow_batches
-from cinerank.llm.verification import verified
+from cinerank.llm.verification import shingle_sets, verified
 from cinerank.operators.skew import LEFT_BLOCKS, RIGHT_BLOCKS, split_join
 
 ROWS, BANDS = 4, 24  # two texts at 0.85 share no group with a chance of 2 in 10**8
 COMPARED, BATCH = 128, 32  # min-hashes of a signature, and those compared at a time
 MISS = 1e-7  # the chance of reaching the threshold below which a pair is dropped
-BLOCK = 1000  # texts on one side of a unit of work
+BLOCK = 500  # texts on one side of a unit of work
 _SEEDS = np.random.default_rng(12).integers(1, 2**63, BANDS * ROWS + COMPARED, dtype=np.uint64) | np.uint64(1)
 
 
@@ -77,14 +78,14 @@ def least_equal(compared: int, percent: int, miss: float = MISS) -> int:
     return compared
 
 
-def likely_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs (a[i], b[i]) of rows may reach ``percent``, and how many min-hashes they share."""
+def likely_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs (a[i], b[i]) of rows may reach ``percent``."""
     alive, equal = np.arange(len(a)), np.zeros(len(a), np.int64)
     for start in range(0, COMPARED, BATCH):
         part = slice(start, start + BATCH)
         equal[alive] += (left[a[alive], part] == right[b[alive], part]).sum(axis=1)
         alive = alive[equal[alive] >= least_equal(start + BATCH, percent)]
-    return alive, equal[alive]
+    return alive
 
 
 def _matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -96,7 +97,7 @@ def _likely(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     @arrow_udf("boolean")
     def may_reach(left: pa.Array, right: pa.Array) -> pa.Array:
         keep_, rows = np.zeros(len(left), bool), np.arange(len(left))
-        keep_[likely_pairs(_matrix(left), _matrix(right), rows, rows, percent)[0]] = True
+        keep_[likely_pairs(_matrix(left), _matrix(right), rows, rows, percent)] = True
         return pa.array(keep_)
 
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
@@ -110,62 +111,88 @@ def _with_groups(groups: DataFrame, members: DataFrame) -> DataFrame:
     return split_join(groups, members, ["key"], BLOCK, heavy=heavy)
 
 
-def _block_pairs(percent: int, likeliest: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Likely pairs between texts outside a group's largest component and all of the group.
+def _likely_texts(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The texts of a cell that are part of a likely pair between two components.
 
-    With ``likeliest`` each such text has one partner in every other component, and ``more`` tells
-    whether there were others.
+    A pair that shares several groups counts in the first of them only.
     """
-    def pairs(outside: pa.Table, group: pa.Table) -> pa.Table:
-        found = [np.zeros((0, 3), np.int64)]
+    def texts(outside: pa.Table, group: pa.Table) -> pa.Table:
+        parts = outside, group
+        found = [np.zeros(len(part), bool) for part in parts]
         if len(outside) and len(group):
-            x, y = _matrix(outside["signature"]), _matrix(group["signature"])
-            x_id, x_part, x_size = (outside[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-            y_id, y_part, y_size = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-            once = ~group["outside"].to_numpy()
+            x, y = (_matrix(part["signature"]) for part in parts)
+            x_keys, y_keys = (part["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS) for part in parts)
+            x_part, y_part = (part["component"].to_numpy() for part in parts)
+            x_size, y_size = (part["n_shingles"].to_numpy() for part in parts)
+            key = outside["key"][0].as_py()
             for start in range(0, len(x), 64):
                 i = np.arange(start, min(start + 64, len(x)))[:, None]
-                sizes = 100 * np.minimum(x_size[i], y_size) >= percent * np.maximum(x_size[i], y_size)
-                a, b = np.nonzero(sizes & (x_part[i] != y_part) & (likeliest | once | (x_id[i] < y_id)))
+                near = 100 * np.minimum(x_size[i], y_size) >= percent * np.maximum(x_size[i], y_size)
+                a, b = np.nonzero(near & (x_part[i] != y_part))
                 a += start
-                alive, equal = likely_pairs(x, y, a, b, percent)
+                alive = likely_pairs(x, y, a, b, percent)
                 a, b = a[alive], b[alive]
-                more = np.zeros(len(a), bool)
-                if likeliest:
-                    order = np.lexsort((-equal, y_part[b], a))
-                    a, b = a[order], b[order]
-                    new = np.r_[True, (a[1:] != a[:-1]) | (y_part[b[1:]] != y_part[b[:-1]])][:len(a)]
-                    a, b, more = a[new], b[new], ~np.r_[new[1:], True][:len(new)][new]
-                found.append(np.stack([np.minimum(x_id[a], y_id[b]), np.maximum(x_id[a], y_id[b]), more], axis=1))
-        rows = np.concatenate(found)
-        return pa.table({"a": rows[:, 0], "b": rows[:, 1], "more": rows[:, 2].astype(bool)})
-    return pairs
-
-
-def _across(members: DataFrame, component: DataFrame, texts: DataFrame, percent: int, likeliest: bool) -> DataFrame | None:
-    """Likely pairs between the components that meet in a group; None where none do."""
+                first = (x_keys[a] == y_keys[b]).argmax(axis=1)
+                here = x_keys[a, first] == key
+                found[0][a[here]] = found[1][b[here]] = True
+        return pa.concat_tables([part.select(["cell", "doc_id", "component"]).filter(pa.array(hit))
+                                 .append_column("outside", pa.array(np.full(hit.sum(), side == 0)))
+                                 for side, (part, hit) in enumerate(zip(parts, found))])
+    return texts
+
+
+def _links_between(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each text of the first table, one text of every other component whose shingle set is near enough."""
+    def links(outside: pa.Table, group: pa.Table) -> pa.Table:
+        found = [np.zeros((0, 2), np.int64)]
+        if len(outside) and len(group):
+            sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(every)
+            every, owner = every[order], owner[order]
+            component, ids = group["component"].to_numpy(), group["doc_id"].to_numpy()
+            for doc_id, own, packed in zip(*(outside[c].to_pylist() for c in ("doc_id", "component", "shingles"))):
+                shingles = np.frombuffer(packed, np.uint64)
+                start, end = np.searchsorted(every, shingles, "left"), np.searchsorted(every, shingles, "right")
+                uses = end - start
+                at = np.arange(uses.sum()) + np.repeat(start - np.cumsum(uses) + uses, uses)
+                shared = np.bincount(owner[at], minlength=len(sets))
+                near = np.flatnonzero(((100 + percent) * shared >= percent * (sizes + len(shingles))) & (component != own))
+                near = near[np.unique(component[near], return_index=True)[1]]
+                found.append(np.stack([np.full(len(near), doc_id), ids[near]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return links
+
+
+def _links_across(members: DataFrame, component: DataFrame, texts: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links that join the components that meet in a group."""
     placed = keep(members.join(component, members["doc_id"] == component["id"], "left")
                   .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
+    outside = F.ceil((F.col("members") - F.col("largest")) / BLOCK)
     mixed = keep(placed.groupBy("key", "component").agg(F.count("*").alias("n"))
                  .groupBy("key").agg(F.sum("n").alias("members"), F.max("n").alias("largest"), F.max_by("component", "n").alias("main"))
-                 .filter("members > largest"), "mixed-groups")
-    if mixed.isEmpty():
-        return None
-    rows = F.ceil((F.col("members") - F.col("largest")) / BLOCK)
-    told = keep(_with_groups(mixed.select("key", "members", "main", rows.alias("rows"), F.ceil(F.col("members") / BLOCK).alias("columns")), placed)
-                .select("key", "doc_id", "component", (F.col("component") != F.col("main")).alias("outside"), "rows", "columns")
-                .join(texts.select("doc_id", "n_shingles", "signature"), "doc_id"), "mixed-members")
-
-    def side(members: DataFrame, own: str, other: str) -> DataFrame:
-        block = {own: F.pmod(F.xxhash64("doc_id"), F.col(own)), other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))}
-        return (members.withColumn("_own", block[own]).withColumn("_other", block[other])
-                .withColumns({own: F.col("_own"), other: F.col("_other")})
-                .select(F.xxhash64("key", "rows", "columns").alias("cell"), *(F.col(c).alias(c) for c in columns)))
-
-    columns = ["doc_id", "component", "outside", "n_shingles", "signature"]
-    left, right = side(told.filter("outside"), "rows", "columns"), side(told, "columns", "rows")
-    return (left.groupBy("cell").cogroup(right.groupBy("cell"))
-            .applyInArrow(_block_pairs(percent, likeliest), "a long, b long, more boolean").distinct())
+                 .filter("members > largest")
+                 .select("key", "members", "main", outside.alias("rows"), F.ceil(F.col("members") / BLOCK).alias("columns")), "mixed-groups")
+    told = keep(_with_groups(mixed, placed).join(texts, "doc_id"), "mixed-members")
+
+    def side(part: DataFrame, own: str, other: str) -> DataFrame:
+        part = (part.withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.col(own)))
+                .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
+        cell = F.xxhash64("key", *(("_own", "_other") if own == "rows" else ("_other", "_own")))
+        return part.select(cell.alias("cell"), *(F.col(c).alias(c) for c in ("key", "doc_id", "component", "n_shingles", "bands", "signature")))
+
+    def meet(left: DataFrame, right: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(work, schema)
+
+    likely = keep(meet(side(told.filter("component != main"), "rows", "columns"), side(told, "columns", "rows"),
+                       _likely_texts(percent), "cell long, doc_id long, component long, outside boolean"), "likely-texts")
+    sets = shingle_sets(docs, likely.select("doc_id").distinct(), words)
+    likely = keep(likely.join(sets.dropDuplicates(["doc_id"]), "doc_id"), "likely-sets")
+    columns = ("cell", "doc_id", "component", "shingles")
+    return meet(*(likely.filter(f"outside = {flag}").select(*(F.col(c).alias(c) for c in columns)) for flag in ("true", "false")),
+                _links_between(percent), "a long, b long").distinct()
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> DataFrame:
@@ -192,16 +219,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> Data
     nearest = members.filter("doc_id > least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = keep(verified(_likely(nearest, texts, percent), docs, percent, words), "near-copies")
     component = keep(connected_components(links), "components")
-    for likeliest in (True, False):
-        across = _across(members, component, texts, percent, likeliest)
-        if across is None:
-            break
-        across = keep(across, "candidates")
-        found = keep(verified(across.select("a", "b").distinct(), docs, percent, words), "near-copies")
-        links = links.union(found)
-        component = keep(connected_components(links), "components")
-        if across.filter("more").join(found, ["a", "b"], "left_anti").isEmpty():
-            break  # no text lost its likeliest partner while it had others
+    across = keep(_links_across(members, component, texts, docs, percent, words), "near-copies")
+    component = keep(connected_components(links.union(across)), "components")
     named_component = F.coalesce("component", "first_id", "doc_id")
     return (sketches.select("doc_id", "n_shingles", "digest").join(equal, "digest", "left")
             .join(component, F.col("first_id") == F.col("id"), "left")

@@ -16,7 +16,7 @@ from cinerank.llm.sieve import sifted
 from cinerank.llm.tables import keep
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """(doc_id, shingles) of the documents with these ids, and of a few more."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,7 +38,7 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
     """The pairs (a, b) whose shingle sets share ``percent`` or more of what either holds."""
     pairs = keep(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = keep(_shingle_sets(docs, needed, words), "shingle-sets")
+    sets = keep(shingle_sets(docs, needed, words), "shingle-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     size = (F.octet_length("a_set") + F.octet_length("b_set")) / 8
     return (pairs.join(side("b"), "b").join(side("a"), "a")

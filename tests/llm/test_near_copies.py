@@ -12,7 +12,7 @@ from cinerank.llm.near_copies import COMPARED, least_equal, likely_pairs, near_c
 from tests.llm.test_jaccard import edited_copies, shingles, smallest_reachable
 
 
-@pytest.mark.parametrize("block", [3, 1000])
+@pytest.mark.parametrize("block", [3, 500])
 def test_matches_all_pairs(documents, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)  # also with groups larger than a block
     texts = edited_copies()
@@ -38,5 +38,4 @@ def test_pairs_at_the_threshold_stay():
     left = rng.integers(0, 2**32, (4000, COMPARED), dtype=np.uint32)
     right = np.where(rng.random(left.shape) < np.repeat([[0.85], [0.4]], 2000, axis=0), left, 0)
     rows = np.arange(4000)
-    alive, equal = likely_pairs(left, right, rows, rows, 85)
-    assert alive.tolist() == list(range(2000)) and (equal == (left == right).sum(axis=1)[:2000]).all()
+    assert likely_pairs(left, right, rows, rows, 85).tolist() == list(range(2000))
