@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators.skew import heavy_keys, split_join
@@ -24,18 +24,25 @@ PAIR_ROWS_PER_TASK = 4_000_000
 MOST_TASKS = 20_000
 
 
+def join_width(spark: SparkSession, pairs: float | None, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
+    """How many tasks a join should have that yields so many ``pairs``.
+
+    Allows ``rows_per_task`` of them per task, never fewer tasks than the session's
+    shuffle width and at most ``MOST_TASKS``.
+    """
+    return max(shuffle_partitions(spark), min(MOST_TASKS, math.ceil((pairs or 0) / rows_per_task)))
+
+
 def pair_join_width(valid: DataFrame, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
     """A width for the pair self-join sized by its output, not its input.
 
     Counts the pairs to come, ``sum(n(n-1)/2)`` over users, from a map-side-combined
-    count per user (one small job), and allows ``rows_per_task`` pair rows per
-    task, never fewer tasks than the session's shuffle width and at most
-    ``MOST_TASKS``.
+    count per user (one small job); see ``join_width``.
     """
     n = F.col("_n").cast("double")
     pairs = (valid.groupBy("user_id").agg(F.count("*").alias("_n"))
-             .agg(F.sum(n * (n - 1) / 2)).first()[0]) or 0
-    return max(shuffle_partitions(valid.sparkSession), min(MOST_TASKS, math.ceil(pairs / rows_per_task)))
+             .agg(F.sum(n * (n - 1) / 2)).first()[0])
+    return join_width(valid.sparkSession, pairs, rows_per_task)
 
 
 def _side(valid: DataFrame, suffix: str, with_ts: bool = False) -> DataFrame:

@@ -9,21 +9,29 @@ from cinerank.operators.genres import genre_pieces
 from cinerank.operators.leaderboards import LEADERS
 from cinerank.operators.topk import top_k_per_group
 
+MOVIES_BITS = 16  # movies whose ids agree but for so many bits are numbered together
+
 
 def movie_popularity(valid: DataFrame, movies: DataFrame) -> DataFrame:
     """``movie_id, title, ratings, raters, avg_rating, genre_ranks`` for every catalogue movie.
 
     ``genre_ranks`` holds the movie's place by number of ratings in each of its
-    genres, unrated movies included.
+    genres, unrated movies included.  Places are counted by groups of movies with equally
+    many ratings first, and movies are numbered within their group only.
     """
     per_movie = valid.groupBy("movie_id").agg(
         F.count("*").alias("ratings"), F.count_distinct("user_id").alias("raters"),
         F.avg("rating").alias("avg_rating"))
     rated = (movies.join(per_movie, "movie_id", "left")
              .fillna(0, ["ratings", "raters"]))
-    place = Window.partitionBy("genre").orderBy(F.desc("ratings"), F.asc("movie_id"))
-    ranks = (rated.select("movie_id", "ratings", F.explode(F.array_distinct(genre_pieces(F.col("genres")))).alias("genre"))
-             .select("movie_id", F.struct("genre", F.row_number().over(place).alias("rank")).alias("_place"))
+    listed = rated.select("movie_id", "ratings", F.shiftright("movie_id", MOVIES_BITS).alias("_ids"),
+                          F.explode(F.array_distinct(genre_pieces(F.col("genres")))).alias("genre"))
+    group = ["genre", "ratings", "_ids"]
+    better = Window.partitionBy("genre").orderBy(F.desc("ratings"), F.asc("_ids")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (listed.groupBy(*group).agg(F.count("*").alias("_n"))
+              .select(*group, F.coalesce(F.sum("_n").over(better), F.lit(0)).alias("_start")))
+    place = (F.col("_start") + F.row_number().over(Window.partitionBy(*group).orderBy("movie_id"))).cast("int")
+    ranks = (listed.join(starts, group).select("movie_id", F.struct("genre", place.alias("rank")).alias("_place"))
              .groupBy("movie_id").agg(F.array_sort(F.collect_list("_place")).alias("genre_ranks")))
     empty = F.array().cast("array<struct<genre:string,rank:int>>")
     return (rated.join(ranks, "movie_id", "left")

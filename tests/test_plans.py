@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cinerank.operators import recommend as R
 from cinerank.plans import leaderboards, models, recommend, similarity
 
 
@@ -38,3 +39,13 @@ def test_pair_join_keeps_its_width(spark, sf0001, capsys):
     width = spark.conf.get("spark.sql.shuffle.partitions")
     text = plan_text(similarity.co_rating_pairs(spark, sf0001), capsys)
     assert "hashpartitioning(user_id#" in text and f", {width}), REPARTITION_BY_NUM" in text
+
+
+def test_link_joins_are_as_wide_as_their_links_need(spark, capsys):
+    profile = spark.createDataFrame([(u, m, 4.0) for u in range(30) for m in range(5)], "user_id long, movie_id long, rating double")
+    sims = spark.createDataFrame([(a, b, 1.0, 1) for a in range(5) for b in range(40)], "movie_a long, movie_b long, sim double, support long")
+    assert R.link_join_width(profile, sims) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    width = R.link_join_width(profile, sims, rows_per_task=100)
+    assert width == 30 * 5 * 40 // 100
+    text = plan_text(R.predict_ratings(profile, sims, width=width), capsys)
+    assert text.count(f", {width}), REPARTITION_BY_NUM") == 3  # both sides of the join, and the neighbours

@@ -15,10 +15,10 @@ from cinerank.operators import similarity as SM
 from cinerank.operators import stats as S
 from cinerank.plans import ingest, leaderboards, similarity
 from cinerank.sources.tables import read_movies, read_ratings, read_table, valid_ratings
-from cinerank.streaming import cosine, genre_stats
+from cinerank.streaming import cosine, genre_stats, sittings
 from cinerank.streaming import ingest as stream_ingest
 from cinerank.streaming.common import read_batches
-from tests.conftest import rows_of
+from tests.conftest import rows_of, sql_rows
 
 PARTS = 4
 
@@ -161,3 +161,27 @@ def test_lost_history_is_an_error(spark, tmp_path):
     assert read_batches(spark, absent, "user_id bigint", before=0).count() == 0
     with pytest.raises(AnalysisException):
         read_batches(spark, absent, "user_id bigint", before=1)
+
+
+def test_sittings_and_bursts_take_late_rows_at_their_own_time(spark, sf0001, arrival):
+    source, staging, out = arrival
+    parts = write_parts(read_ratings(spark, sf0001), staging, "movie_id")  # so every file spans all times
+    run_in_two_sittings(parts, source, lambda: (
+        sittings.run_sittings_stream(spark, source, f"{out}/sittings", max_files_per_trigger=1, snapshot_every=2),
+        sittings.run_bursts_stream(spark, source, f"{out}/bursts", max_files_per_trigger=1)))
+    assert rows_of(sittings.current_sittings(spark, f"{out}/sittings")) == sql_rows(sf0001, sittings.STREAM_RATING_SESSIONS_SQL)
+    assert rows_of(sittings.current_bursts(spark, f"{out}/bursts")) == sql_rows(sf0001, sittings.STREAM_RATING_BURSTS_SQL)
+    for job in ("sittings", "bursts"):
+        forget_last_commit(f"{out}/{job}/_checkpoint")
+    sittings.run_sittings_stream(spark, source, f"{out}/sittings", snapshot_every=2)
+    sittings.run_bursts_stream(spark, source, f"{out}/bursts")
+    assert rows_of(sittings.current_sittings(spark, f"{out}/sittings")) == sql_rows(sf0001, sittings.STREAM_RATING_SESSIONS_SQL)
+    assert rows_of(sittings.current_bursts(spark, f"{out}/bursts")) == sql_rows(sf0001, sittings.STREAM_RATING_BURSTS_SQL)
+
+
+def test_late_rating_joins_two_sittings(spark):
+    rows = [(1, 0, 0, 1, [5]), (1, 3000, 3100, 2, [5, 6]), (2, 0, 0, 1, [5]), (2, 1801, 1801, 1, [5])]
+    late = [(1, 1500, 1500, 1, [7]), (1, 60, 60, 1, [5])]
+    parts = spark.createDataFrame(rows + late, "user_id long, start_ts long, end_ts long, ratings long, movies array<long>")
+    got = sittings.merged_sittings(parts).selectExpr("user_id", "start_ts", "end_ts", "ratings", "array_sort(movies)")
+    assert rows_of(got) == [(1, 0, 3100, 5, (5, 6, 7)), (2, 0, 0, 1, (5,)), (2, 1801, 1801, 1, (5,))]
