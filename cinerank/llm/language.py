@@ -17,7 +17,7 @@ from cinerank.llm.tables import read_documents, small_arrow_batches
 BUCKETS = 1 << 15
 LONGEST_GRAM = 3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # also finds number signs such as ½, which are no letters
 STEP = 1 << 20  # characters counted at a time, so a long text needs no more memory than a short one
 
 
@@ -43,7 +43,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability under equal priors."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(found[0].isalpha() for found in LETTER.finditer(text)):
             return UNKNOWN, 0.0
         counts = gram_counts(text)
         seen = np.flatnonzero(counts)
@@ -64,17 +64,16 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                                           "n": pa.array(counts[seen], pa.int64())})
 
 
-def train(labelled: DataFrame, docs_per_language: int = 10_000, max_languages: int = 500) -> LanguageModel:
+def train(labelled: DataFrame, docs_per_language: int = 10_000) -> LanguageModel:
     """Fit the model on texts with a language, ``labelled`` having doc_id, text and lang.
 
     Of each language about ``docs_per_language`` documents are used, chosen by a hash of
-    doc_id, and of the languages the ``max_languages`` most frequent; both bound the model
-    and the time it takes.  Rows whose text or language is null teach nothing.  Without
-    any labelled text the model knows no language and answers ``und``.
+    doc_id; every language counts, however rare, and takes 128 KB of the model.  Rows whose text or language is null teach nothing.  Without
+    any labelled text the model knows no language and answers ``und``.  Repeated rows count each time.
     """
     small_arrow_batches(labelled.sparkSession)
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    known = (labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    known = labelled.groupBy("lang").count().collect()
     if not known:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     rate = F.create_map(*[F.lit(x) for r in known for x in (r["lang"], min(1.0, docs_per_language / r["count"]))])

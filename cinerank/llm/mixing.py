@@ -3,8 +3,8 @@
 Every source is a queue of documents in shuffled order, served at a rate
 proportional to its target.  A document's virtual finish time is the number of
 words its source has sent by the end of it, divided by the source's target.  The
-mix is the global order of finish times, cut off at the total budget.  A source
-whose target exceeds its size is queued again, up to ``max_repeats`` times.
+mix is the global order of finish times, cut off at the total budget.  Then each source's
+next document is taken too, if that brings the source nearer to its target.  A source whose target exceeds its size is queued again, up to ``max_repeats`` times.
 
 Running totals are taken in two steps so that no source meets in one task: a
 source's shuffled order is cut into about sqrt(rows) ranges, the ranges' sums are
@@ -101,8 +101,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
             key = F.struct(time, "_order", "doc_id", F.col("source").isNull(), "source")
             taken = taken + (key <= last).cast("int")
         taken = F.when(F.expr("size > 0 AND target > 0"), taken).otherwise(0)
-    return queued.select("doc_id", "source", "size", "source_size", "target",
-                         taken.cast("int").alias("copies"))
+    mix = queued.select("doc_id", "source", "size", "source_size", "target", taken.cast("int").alias("copies"))
+    waiting = served if last is None else served.filter(F.col("_key") > last)
+    following = waiting.groupBy("source").agg(F.min(F.struct("_key", "size")).alias("next"))
+    short = (mix.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).alias("t")
+             .join(following.alias("n"), F.expr("t.source <=> n.source AND 2 * (t.target - t.taken) > n.next.size"))
+             .select("t.source", "n.next._key.doc_id", F.lit(1).alias("more")))
+    return (mix.alias("m").join(short.alias("s"), F.expr("m.source <=> s.source AND m.doc_id <=> s.doc_id"), "left")
+            .select("m.doc_id", "m.source", "size", "source_size", "target",
+                    (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies")))
 
 
 def _last_served(served: DataFrame, ranges: int) -> Column | None:

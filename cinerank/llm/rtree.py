@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 FANOUT = 16
+STEP = 1 << 12  # pairs of a point and a box that are compared at a time
 
 
 @dataclass
@@ -42,8 +43,8 @@ def overlap_join(queries: np.ndarray, points: np.ndarray, percent: int) -> tuple
     for depth in range(len(levels) - 1, -1, -1):
         level = levels[depth]
         hit = np.zeros(len(query), bool)
-        for start in range(0, len(query), 1 << 15):
-            q, n = query[start:start + (1 << 15)], node[start:start + (1 << 15)]
+        for start in range(0, len(query), STEP):
+            q, n = query[start:start + STEP], node[start:start + STEP]
             shared = np.minimum(queries[q], level.upper[n]).sum(axis=1)
             hit[start:start + len(q)] = (100 + percent) * shared >= percent * (sizes[q] + level.smallest[n])
         query, node = query[hit], node[hit]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import numpy as np
 WINDOW, STRIDE = 64, 32
 SYMBOLS = 132  # ASCII, then: padding, other lower-case letters, other letters, anything else
 PADDING = 128
+DECODED = 1 << 16  # characters decoded together
 
 
 def symbols(text: str) -> np.ndarray:
@@ -156,12 +158,23 @@ class Tagger:
                 sums[i][a:b] += scored[a - start:b - start]
         return sums
 
+    @staticmethod
+    def _groups(order: list[int], lengths: list[int]) -> Iterator[list[int]]:
+        """``order``, by rising length, in groups that take at most DECODED characters when filled up to the longest."""
+        rows: list[int] = []
+        for i in order:
+            if rows and (len(rows) + 1) * lengths[i] > DECODED:
+                yield rows
+                rows = []
+            rows.append(i)
+        if rows:
+            yield rows
+
     def best_tags(self, texts: list[str]) -> list[np.ndarray]:
         """The likeliest tag sequence of each whole text, decoded over all its windows at once."""
         found = [np.zeros(len(text), np.int64) for text in texts]
         order = sorted((i for i in range(len(texts)) if texts[i]), key=lambda i: len(texts[i]))
-        for start in range(0, len(order), 256):
-            rows = order[start:start + 256]
+        for rows in self._groups(order, [len(text) for text in texts]):
             scores = self.scores([texts[i] for i in rows])
             longest, tags = len(scores[-1]), scores[-1].shape[1]
             emit = np.zeros((longest, len(rows), tags))

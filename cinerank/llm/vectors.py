@@ -68,11 +68,11 @@ def search_shards(vectors: DataFrame, search: Search, k: int) -> DataFrame:
     """Each query's k best: (query_id, rank, vec_id, score).
 
     ``vectors`` has vec_id and packed ``v``; ids divisible by QUERY_EVERY are queries,
-    and no query finds its own row.  ``search`` gets query ids, queries, a score that each
+    and no query finds its own row.  A row given twice counts once.  ``search`` gets query ids, queries, a score that each
     query's k-th best reaches at least, vector ids and vectors, and returns the queries'
     indexes, the vectors' indexes and scores of what it finds.
     """
-    vectors = keep(vectors.filter("v IS NOT NULL AND vec_id IS NOT NULL").select("vec_id", "v"), "vectors")
+    vectors = keep(vectors.filter("v IS NOT NULL AND vec_id IS NOT NULL").select("vec_id", "v").distinct(), "vectors")
     rows = vectors.count()
     shards = math.ceil(rows / min(LARGEST_SHARD, 8 * math.isqrt(rows) + 1)) or 1
     blocks = math.ceil(rows / QUERY_EVERY / LARGEST_BLOCK) or 1

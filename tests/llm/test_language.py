@@ -19,7 +19,7 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_texts_and_no_training_data(spark, documents):
-    docs = documents([None, "", "123 !", "the and of", "x" * 3_000_000])
+    docs = documents([None, "", "123 ½ ² ①", "the and of", "x" * 3_000_000])
     for model, known in ((train(docs), "en"), (train(docs.limit(0)), "und")):
         told = docs.select("doc_id", language_of(spark, model, docs["text"]).alias("told")).collect()
         assert [r.told.lang for r in sorted(told)] == ["und", "und", "und", known, known]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinerank.llm.mixing import mix_sources, take_mix
+from cinerank.llm.tables import read_documents
 
 WEIGHTS = (5, 2, 1)
 
@@ -51,5 +52,13 @@ def test_reruns_agree_and_rows_keep_their_columns(documents):
     assert len(first) == sum(plan[r.doc_id] for r in docs.collect())
 
 
+def test_a_long_document_does_not_keep_its_source_from_its_target(spark, odd):
+    taken, target = {}, {}
+    for row in mix_sources(read_documents(spark, odd)).collect():
+        taken[row.source] = taken.get(row.source, 0) + row.size * row.copies
+        target[row.source] = row.target
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target if target[s] > 1000), (taken, target)
+
+
 def test_no_documents(documents):
     assert mix_sources(documents([("w", "a")]).limit(0)).collect() == []

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cinerank.llm.personal import is_card, mask_personal_data, personal_spans, ruled_spans, spans_of, training_windows
-from cinerank.llm.tagger import Tagger
+from cinerank.llm.tagger import DECODED, Tagger
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -90,3 +90,10 @@ def test_masking_keeps_everything_else(spark, documents, tagger):
     found = docs.select("doc_id", F.size(personal_spans(spark, None, docs["text"])).alias("n")).orderBy("doc_id")
     assert [r.n for r in found.collect()] == [0, 0, 1, 1, 0]
     assert is_card("4111 1111 1111 1111")
+
+
+def test_one_long_text_does_not_fill_up_its_neighbours():
+    lengths = [3] * 300 + [60_000, 70_000]
+    groups = list(Tagger._groups(range(302), lengths))
+    assert [i for rows in groups for i in rows] == list(range(302))
+    assert all(len(rows) == 1 or len(rows) * lengths[rows[-1]] <= DECODED for rows in groups) and len(groups) == 3

@@ -61,3 +61,9 @@ def test_few_or_no_vectors(vectors, search):
     table, _ = vectors
     assert search(table.limit(0)).collect() == []
     assert {r.query_id for r in search(table.filter("vec_id IN (0, 1, 2)")).collect()} == {0}
+
+
+@pytest.mark.parametrize("search", [exact_neighbours, similar_vectors])
+def test_rows_given_twice_change_nothing(vectors, search):
+    table, _ = vectors
+    assert by_query(search(table.union(table.filter("vec_id % 50 < 3")))) == by_query(search(table))
