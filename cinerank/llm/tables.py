@@ -51,6 +51,6 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return materialize(df, fresh_dir(spark, label))
 
 
-def small_arrow_batches(spark: SparkSession, megabytes: int = 8) -> None:
+def small_arrow_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Hand texts to Python by size, not by row count, so long texts don't fill a worker."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")

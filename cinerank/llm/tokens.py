@@ -11,7 +11,7 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 # The tokenizer's own split of lower-cased text, and a faster one for text in common letters.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 COMMON = re.compile(r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[!-/:-@\[-`{-~]+")
