@@ -33,7 +33,9 @@ def grams(text: str) -> Iterator[np.ndarray]:
     for start in range(0, len(text), STEP):
         part = text[max(0, start - ORDER + 1):start + STEP]
         codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-        codes = np.clip(codes, 2, 0x7FFF)
+        codes = np.maximum(codes, 2)
+        # 15 bits a character: those beyond share the upper places, but no two neighbours of one script do.
+        codes = np.where(codes > 0x7FFF, 0x3000 + (codes - 0x3000) % 0x5000, codes)
         if not start:
             codes = np.r_[np.full(ORDER - 1, START), codes]
         size = len(codes) - ORDER + 1
@@ -157,12 +159,12 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
             .select("doc_id", F.when(F.col("n") > 0, F.exp(-F.col("log_p") / F.col("n"))).alias("perplexity")))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.98) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, keep) for each document.
 
     ``docs`` has doc_id, lang and text, ``trusted`` the doc_ids of good texts.  Four fifths
     of these teach the model, the others set each language's threshold: the ``quantile`` of
-    their perplexities, with a margin that shrinks with their number.  A language without any takes the highest threshold of the others;
+    their perplexities.  A language without any takes the highest threshold of the others;
     without trusted text everything is kept.  Null and empty texts aren't kept.
     """
     taught = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
@@ -170,8 +172,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     good = sifted(docs, ids.filter(taught)).join(ids.filter(taught), "doc_id", "left_semi")
     scored = keep(docs.select("doc_id", "lang").join(perplexities(docs, fit(good)), "doc_id", "left"), "perplexities")
     limits = (scored.join(ids.filter(~taught), "doc_id", "left_semi").groupBy("lang")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000)
-                    * (1 + 2 / F.sqrt(F.count("perplexity").cast("double")))).alias("threshold")))
+              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
     highest = limits.agg(F.max("threshold")).first()[0]
     limit = F.coalesce("threshold", F.lit(highest if highest is not None else float("inf")))
     return (scored.alias("s").join(limits.alias("l"), F.expr("s.lang <=> l.lang"), "left")

@@ -13,10 +13,10 @@ from cinerank.llm.tables import read_labels
 
 
 def test_labelled_documents_are_separated(spark, sf001):
-    rows = (quality.document_quality(spark, sf001).join(read_labels(spark, sf001), "doc_id")
+    rows = (quality.document_quality(spark, sf001).join(read_labels(spark, sf001).filter("toxic = 0"), "doc_id")
             .groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect())
     kept = {r.quality: r.kept for r in rows}
-    assert kept[1] > 0.95 and kept[0] < 0.4
+    assert kept[1] > 0.97 and kept[0] < 0.05
 
 
 @pytest.mark.parametrize("shard_rows", [quality.SHARD_ROWS, 20])
@@ -43,3 +43,9 @@ def test_no_trusted_text_keeps_all(documents):
 def test_long_texts_count_in_full():
     assert sum(len(part) for part in quality.grams("ab" * 1_000_000)) == 2_000_000
     assert np.concatenate(list(quality.grams("a"))).tolist() == [(1 << 48) + (1 << 32) + (1 << 16) + 97]
+
+
+def test_characters_of_one_script_are_told_apart():
+    for first, last in ((0xAC00, 0xD7A3), (0x4E00, 0x9DFF), (0x1F300, 0x1F9FF)):
+        text = "".join(map(chr, range(first, last + 1)))
+        assert len(np.unique(np.concatenate(list(quality.grams(text))) & 0xFFFF)) == len(text)
