@@ -24,6 +24,7 @@ from cinerank.llm.sieve import sifted
 from cinerank.llm.tables import keep, read_documents, small_arrow_batches
 
 MIN_WORDS = 30
+COMMON = 2000
 SPACE = np.array([chr(i).isspace() for i in range(0x3002)])
 MARK = np.array([chr(i) in ".,;:!?\"'()-" for i in range(0x3002)])
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -83,6 +84,19 @@ def _numbered(found: DataFrame) -> DataFrame:
             .withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("new"))
 
 
+def _with_first(units: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The units whose digest is in ``repeated``, each beside the first of its kind.
+
+    Fewer than ``COMMON`` digests can each make up a ``COMMON``-th of all units.  Those go to
+    the units, so that a line found everywhere isn't gathered in one task.  Of the others,
+    only units that may be repeated are shuffled.
+    """
+    least = units.count() // COMMON + 1
+    common, rare = repeated.filter(F.col("uses") > least), repeated.filter(F.col("uses") <= least)
+    return (units.join(F.broadcast(common), "digest")
+            .union(sifted(units, rare, "digest").join(rare, "digest")))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: (doc_id, start, end, words, first_doc_id).
 
@@ -135,9 +149,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     small_arrow_batches(docs.sparkSession)
     texts = docs.filter("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     units = keep(texts.mapInArrow(cut, "doc_id long, at int, words int, start int, end int, line boolean, digest binary"), "units")
-    repeated = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("uses"))
-                .filter("uses > 1").select("digest", "first"))
-    later = (units.join(repeated, "digest")
+    repeated = keep(units.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("uses"))
+                    .filter("uses > 1"), "repeated")
+    later = (_with_first(units, repeated)
              .filter(F.struct("doc_id", "at") > F.col("first"))
              .selectExpr("doc_id", "at", "at + words AS to", "start", "end", "line",
                          "first.doc_id AS first_doc_id", "first.at AS first_at"))

@@ -1,4 +1,4 @@
-"""Picking documents by id without moving their texts."""
+"""Picking rows by id without moving the others."""
 
 from __future__ import annotations
 
@@ -11,17 +11,17 @@ from pyspark.sql.functions import arrow_udf
 from cinerank.llm.bitmap import bitmap_of, may_hold
 
 
-def sifted(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``, and few others.
+def sifted(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``ids``, and few others.
 
-    A join would shuffle every text.  Instead a bitmap of the ids' hashes, of bounded size,
-    goes to the documents.  Rows whose hash meets another id's pass too, so an exact join
+    A join would shuffle every row.  Instead a bitmap of the ids' hashes, of bounded size,
+    goes to the rows.  Those whose hash meets another id's pass too, so an exact join
     may follow on what is left.  Null ids never pass.
     """
-    sieve = docs.sparkSession.sparkContext.broadcast(bitmap_of(ids.select(F.xxhash64("doc_id").alias("id"))))
+    sieve = rows.sparkSession.sparkContext.broadcast(bitmap_of(ids.select(F.xxhash64(key).alias("id"))))
 
     @arrow_udf("boolean")
     def passes(hashes: pa.Array) -> pa.Array:
         return pa.array(may_hold(sieve.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return docs.filter("doc_id IS NOT NULL").filter(passes(F.xxhash64("doc_id")))
+    return rows.filter(F.col(key).isNotNull()).filter(passes(F.xxhash64(key)))
