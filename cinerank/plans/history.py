@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import history as H
+from cinerank.operators.audience import also_liked_rules as rules_of
 from cinerank.operators.audience import genre_audience_overlap as overlap_of
 from cinerank.operators.genres import rated_genres
 from cinerank.plans.sql_common import RATED_CTE, VALID_CTE
+from cinerank.session import fresh_dir
+from cinerank.sources.sinks import materialize
 from cinerank.sources.tables import read_movies, read_ratings, valid_ratings
 
 
@@ -53,3 +56,26 @@ shared AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n
 SELECT a.genre AS genre_a, b.genre AS genre_b, a.n AS raters_a, b.n AS raters_b, coalesce(s.n, 0) AS shared_raters,
        coalesce(s.n, 0) / (a.n + b.n - coalesce(s.n, 0)) AS overlap
 FROM sizes a JOIN sizes b ON a.genre < b.genre LEFT JOIN shared s ON s.genre_a = a.genre AND s.genre_b = b.genre"""
+
+
+def also_liked_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies liked by those who like a given set of movies, for suggestions without a profile."""
+    return rules_of(valid_ratings(read_ratings(spark, data_dir)), lambda df: materialize(df, fresh_dir(spark, "liked")))
+
+
+ALSO_LIKED_RULES_SQL = f"""WITH RECURSIVE {VALID_CTE},
+likes AS (SELECT DISTINCT user_id, movie_id FROM valid WHERE rating >= 4),
+total AS (SELECT count(DISTINCT user_id) AS users, greatest(5, users / 1000) AS least FROM likes),
+movie_fans AS (SELECT movie_id, list(user_id) AS fans FROM likes GROUP BY 1 HAVING count(*) >= (SELECT least FROM total)),
+sets AS (
+    SELECT [movie_id] AS movies, fans FROM movie_fans
+    UNION ALL
+    SELECT list_append(s.movies, m.movie_id), list_intersect(s.fans, m.fans)
+    FROM sets s JOIN movie_fans m ON m.movie_id > s.movies[-1]
+    WHERE len(list_intersect(s.fans, m.fans)) >= (SELECT least FROM total)
+),
+sized AS (SELECT movies, len(fans) AS fans FROM sets),
+rules AS (SELECT list_filter(movies, lambda m: m <> also_liked) AS liked, also_liked, fans
+          FROM (SELECT movies, fans, unnest(movies) AS also_liked FROM sized WHERE len(movies) > 1))
+SELECT r.liked, r.also_liked, r.fans, r.fans / l.fans AS confidence, r.fans / l.fans * users / m.fans AS lift
+FROM rules r JOIN sized l ON l.movies = r.liked JOIN sized m ON m.movies = [r.also_liked] CROSS JOIN total"""

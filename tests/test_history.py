@@ -1,4 +1,4 @@
-"""Earlier means, trending periods and shared audiences."""
+"""Earlier means, trending periods, shared audiences and movies liked together."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import datetime
 import pytest
 
 from cinerank.operators import history
-from cinerank.operators.audience import genre_audience_overlap
+from cinerank.operators.audience import also_liked_rules, genre_audience_overlap
 from cinerank.plans import history as plans
 from cinerank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA
 from tests.conftest import assert_same, rows_of
 
-NAMES = ["rating_against_history", "trending_periods", "genre_audience_overlap"]
+NAMES = ["rating_against_history", "trending_periods", "genre_audience_overlap", "also_liked_rules"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -46,3 +46,14 @@ def test_periods_run_from_monday_to_sunday(spark):
 def test_genres_without_shared_raters_are_listed(spark):
     rated = spark.createDataFrame([("a", 1), ("b", 1), ("a", 2), ("c", 3), ("a", 1)], "genre string, user_id long")
     assert rows_of(genre_audience_overlap(rated)) == [("a", "b", 2, 1, 1, 0.5), ("a", "c", 2, 1, 0, 0.0), ("b", "c", 1, 1, 0, 0.0)]
+
+
+def test_a_set_of_three_gives_three_rules_for_it(spark):
+    liked = [(u, m, 4.0, u) for u in range(5) for m in (1, 2, 3)] + [(u, 1, 5.0, u) for u in range(5, 10)]
+    dirty = [(0, 1, 4.5, 9), (0, 1, 1.0, 10), (5, 2, 3.5, 5), (11, 9, 5.0, 1)]  # a repeat, a low rating, a lone fan
+    valid = spark.createDataFrame(liked + dirty, RATINGS_SCHEMA)
+    found = also_liked_rules(valid, lambda df: df.checkpoint()).collect()
+    rules = {(*r.liked, r.also_liked): (r.fans, r.confidence, r.lift) for r in found}
+    assert len(rules) == 9
+    assert rules[1, 2] == (5, 0.5, 0.5 * 11 / 5) and rules[2, 3, 1] == (5, 1.0, 11 / 10)
+    assert not also_liked_rules(valid, lambda df: df.checkpoint(), least_fans=6).collect()

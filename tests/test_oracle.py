@@ -31,7 +31,7 @@ CASES = [
     (recommend, "recommendation_lines"), (recommend, "profile_coverage"),
     (recommend, "recommend_first_pair"), (recommend, "recommend_first_pair_lines"),
     (ingest, "ingest_ratings"), (ingest, "rejected_rating_lines"), (ingest, "ingest_profile"),
-    (models, "cf_holdout_eval"),
+    (models, "cf_holdout_eval"), (models, "tune_recommender"),
 ]
 
 
