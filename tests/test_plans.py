@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from cinerank.operators import recommend as R
+from cinerank.operators import similarity as SM
 from cinerank.plans import leaderboards, models, recommend, similarity
+from cinerank.sources.tables import read_ratings, valid_ratings
 
 
 def plan_text(df, capsys) -> str:
@@ -49,3 +51,8 @@ def test_link_joins_are_as_wide_as_their_links_need(spark, capsys):
     assert width == 30 * 5 * 40 // 100
     text = plan_text(R.predict_ratings(profile, sims, width=width), capsys)
     assert text.count(f", {width}), REPARTITION_BY_NUM") == 3  # both sides of the join, and the neighbours
+
+
+def test_pairs_are_summed_in_as_many_tasks_as_they_need(spark, sf0001):
+    sims = SM.item_cosine(valid_ratings(read_ratings(spark, sf0001)), width=13)
+    assert sims.rdd.getNumPartitions() == 13
