@@ -56,3 +56,8 @@ def test_link_joins_are_as_wide_as_their_links_need(spark, capsys):
 def test_pairs_are_summed_in_as_many_tasks_as_they_need(spark, sf0001):
     sims = SM.item_cosine(valid_ratings(read_ratings(spark, sf0001)), width=13)
     assert sims.rdd.getNumPartitions() == 13
+
+
+def test_similarity_lists_are_built_in_as_many_tasks_as_they_need(spark, sf0001):
+    sims = SM.item_cosine(valid_ratings(read_ratings(spark, sf0001)))
+    assert SM.similarity_lists(sims, width=13).rdd.getNumPartitions() == 13
