@@ -185,3 +185,16 @@ def test_late_rating_joins_two_sittings(spark):
     parts = spark.createDataFrame(rows + late, "user_id long, start_ts long, end_ts long, ratings long, movies array<long>")
     got = sittings.merged_sittings(parts).selectExpr("user_id", "start_ts", "end_ts", "ratings", "array_sort(movies)")
     assert rows_of(got) == [(1, 0, 3100, 5, (5, 6, 7)), (2, 0, 0, 1, (5,)), (2, 1801, 1801, 1, (5,))]
+
+
+def test_new_pairs_are_dealt_before_they_are_summed(spark, sf0001):
+    valid = valid_ratings(read_ratings(spark, sf0001))
+    sums = cosine.new_pair_sums(valid, valid.limit(0).select("user_id", "movie_id", "rating"), width=13)
+    assert sums.rdd.getNumPartitions() == 13
+
+
+@pytest.mark.parametrize("run", [genre_stats.run_top_raters_stream, genre_stats.run_genre_user_stats_stream])
+def test_running_counts_are_a_table(spark, sf0001, tmp_path, run):
+    run(spark, f"{sf0001}/{{ratings.parquet}}", read_movies(spark, sf0001), str(tmp_path))
+    assert not (tmp_path / "_checkpoint" / "state").exists()
+    assert read_batches(spark, f"{tmp_path}/changes", genre_stats.STATS_SCHEMA).count() > 0
