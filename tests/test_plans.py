@@ -61,3 +61,12 @@ def test_pairs_are_summed_in_as_many_tasks_as_they_need(spark, sf0001):
 def test_similarity_lists_are_built_in_as_many_tasks_as_they_need(spark, sf0001):
     sims = SM.item_cosine(valid_ratings(read_ratings(spark, sf0001)))
     assert SM.similarity_lists(sims, width=13).rdd.getNumPartitions() == 13
+
+
+def test_first_pair_links_are_dealt_before_they_are_summed(spark, capsys):
+    profiles = spark.createDataFrame([(1, 1, 4.0, 0), (1, 2, 2.0, 0)], "user_id long, movie_id long, rating double, ts long")
+    sims = spark.createDataFrame([(1, 3, 1.0, 1), (2, 3, 1.0, 1)], "movie_a long, movie_b long, sim double, support long")
+    movies = spark.createDataFrame([(3, "Third", "Drama")], "movie_id long, title string, genres string")
+    recommended = R.recommend_first_pair(sims, movies, profiles, width=13)
+    assert [(r.movie_id, r.score) for r in recommended.collect()] == [(3, 3.0)]
+    assert plan_text(recommended, capsys).count(", 13), REPARTITION_BY_NUM") == 3  # both sides of the join, and the links
