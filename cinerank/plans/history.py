@@ -8,6 +8,7 @@ from cinerank.operators import history as H
 from cinerank.operators.audience import also_liked_rules as rules_of
 from cinerank.operators.audience import genre_audience_overlap as overlap_of
 from cinerank.operators.genres import rated_genres
+from cinerank.operators.pairs import row_width
 from cinerank.plans.sql_common import RATED_CTE, VALID_CTE
 from cinerank.session import fresh_dir
 from cinerank.sources.sinks import materialize
@@ -16,7 +17,8 @@ from cinerank.sources.tables import read_movies, read_ratings, valid_ratings
 
 def rating_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its movie's and its user's mean just before it, to train predictors without looking ahead."""
-    return H.rating_against_history(valid_ratings(read_ratings(spark, data_dir)))
+    valid = valid_ratings(read_ratings(spark, data_dir))
+    return H.rating_against_history(valid, row_width(valid))
 
 
 RATING_AGAINST_HISTORY_SQL = f"""WITH {VALID_CTE}

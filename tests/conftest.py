@@ -83,3 +83,8 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     assert len(got) == len(want), (len(got), len(want))
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:5]
+
+
+def plan_of(df) -> str:
+    """The optimized plan, without what adaptive execution decides later."""
+    return df._jdf.queryExecution().optimizedPlan().toString()

@@ -10,7 +10,7 @@ from cinerank.operators import history
 from cinerank.operators.audience import also_liked_rules, genre_audience_overlap
 from cinerank.plans import history as plans
 from cinerank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA
-from tests.conftest import assert_same, rows_of
+from tests.conftest import assert_same, plan_of, rows_of
 
 NAMES = ["rating_against_history", "trending_periods", "genre_audience_overlap", "also_liked_rules"]
 
@@ -57,3 +57,17 @@ def test_a_set_of_three_gives_three_rules_for_it(spark):
     assert len(rules) == 9
     assert rules[1, 2] == (5, 0.5, 0.5 * 11 / 5) and rules[2, 3, 1] == (5, 1.0, 11 / 10)
     assert not also_liked_rules(valid, lambda df: df.checkpoint(), least_fans=6).collect()
+
+
+def test_long_histories_are_cut(spark):
+    rated = spark.createDataFrame([(u % 3, m, float(u + m), u * m % 50) for u in range(12) for m in range(5)], RATINGS_SCHEMA)
+    for key in ("movie_id", "user_id"):
+        whole = rows_of(history.earlier_totals(rated, key, "all"))
+        assert rows_of(history.earlier_totals(rated, key, "all", slot_bits=2, longest=12, width=20)) == whole
+
+
+def test_means_by_user_do_not_repeat_those_by_movie(spark):
+    rated = spark.createDataFrame([(1, 5, 4.0, 10)], RATINGS_SCHEMA)
+    sums = plan_of(history.rating_against_history(rated)).count("sum(rating")
+    alone = plan_of(history.earlier_totals(rated, "movie_id", "movie")).count("sum(rating")
+    assert sums == 2 * alone
