@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
 
 from cinerank.operators import recommend as R
 from cinerank.operators import similarity as SM
 from cinerank.plans import leaderboards, models, recommend, similarity
 from cinerank.sources.tables import read_ratings, valid_ratings
+from tests.conftest import plan_of
 
 
 def plan_text(df, capsys) -> str:
@@ -70,3 +74,10 @@ def test_first_pair_links_are_dealt_before_they_are_summed(spark, capsys):
     recommended = R.recommend_first_pair(sims, movies, profiles, width=13)
     assert plan_text(recommended, capsys).count(", 13), REPARTITION_BY_NUM") == 3  # both sides of the join, and the links
     assert [(r.movie_id, r.score) for r in recommended.collect()] == [(3, 3.0)]
+
+
+def test_tasks_follow_the_number_of_ratings(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(leaderboards, "RATINGS_PER_TASK", 100)
+    width = math.ceil(similarity.clean_ratings(spark, sf0001).count() / 100)
+    for plan in (leaderboards.genre_user_stats, leaderboards.genre_activity, leaderboards.top_raters):
+        assert re.search(rf"RepartitionByExpression \[genre#\d+, user_id#\d+L\], {width}\b", plan_of(plan(spark, sf0001)))
