@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.genres import genre_pieces
 from cinerank.operators.leaderboards import LEADERS
+from cinerank.operators.pairs import dealt
 from cinerank.operators.topk import top_k_per_group
 
 MOVIES_BITS = 16  # movies whose ids agree but for so many bits are numbered together
@@ -47,19 +48,31 @@ def genre_rating_trend(valid: DataFrame, bridge: DataFrame) -> DataFrame:
             .groupBy("genre", "year").agg(F.count("*").alias("ratings"), F.avg("rating").alias("avg_rating")))
 
 
-def leader_counts(old: DataFrame, added: DataFrame, bridge: DataFrame) -> DataFrame:
-    """``genre, user_id, old_count, new_count``: ratings per genre before and after ``added`` rows."""
+def leader_counts(old: DataFrame, added: DataFrame, bridge: DataFrame, width: int | None = None) -> DataFrame:
+    """``genre, user_id, old_count, new_count``: ratings per genre before and after ``added`` rows.
+
+    With a ``width`` the rows are dealt to that many tasks before they are counted.
+    """
     rows = (old.select("user_id", "movie_id", F.lit(1).alias("_old"))
             .unionByName(added.select("user_id", "movie_id", F.lit(0).alias("_old"))))
-    return (rows.join(bridge, "movie_id").groupBy("genre", "user_id")
+    rated = rows.join(bridge, "movie_id").select("genre", "user_id", "_old")
+    return ((dealt(rated, width, "genre", "user_id") if width else rated).groupBy("genre", "user_id")
             .agg(F.sum("_old").alias("old_count"), F.count("*").alias("new_count")))
 
 
 def leaderboard_changes(counts: DataFrame, k: int = LEADERS) -> DataFrame:
-    """Users among a genre's k most active before or after, with both ranks and counts."""
+    """Users among a genre's k most active before or after, with both ranks and counts.
+
+    Only users with one of a genre's highest counts are sorted: those that fewer than k users exceed.
+    """
     def top(when: str) -> DataFrame:
-        ranked = top_k_per_group(counts.filter(F.col(f"{when}_count") > 0), ["genre"],
-                                 [F.desc(f"{when}_count"), F.asc("user_id")], k, f"{when}_rank")
+        count = f"{when}_count"
+        active = counts.filter(F.col(count) > 0)
+        above = F.sum("_users").over(Window.partitionBy("genre").orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1))
+        high = (active.groupBy("genre", count).agg(F.count("*").alias("_users")).withColumn("_above", above)
+                .filter(F.coalesce("_above", F.lit(0)) < k).select("genre", count))
+        ranked = top_k_per_group(active.join(F.broadcast(high), ["genre", count]), ["genre"],
+                                 [F.desc(count), F.asc("user_id")], k, f"{when}_rank")
         return ranked.select("genre", "user_id", f"{when}_rank", "old_count", "new_count")
 
     keys = ["genre", "user_id", "old_count", "new_count"]

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import trends as T
 from cinerank.operators.genres import movie_genres
+from cinerank.operators.pairs import row_width
 from cinerank.plans.ingest import RATING_LINE_FIELDS_CTE
+from cinerank.plans.leaderboards import RATINGS_PER_TASK
 from cinerank.plans.sql_common import GENRES_CTE, RATED_CTE, VALID_CTE
 from cinerank.session import fresh_dir
 from cinerank.sources.lines import parse_rating_lines
@@ -46,9 +48,11 @@ def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The counts per genre and user are written once and ranked twice.
     """
-    added = parse_rating_lines(read_table(spark, data_dir, "rating_lines")).filter("accepted")
-    counts = T.leader_counts(valid_ratings(read_ratings(spark, data_dir)), added,
-                             movie_genres(read_movies(spark, data_dir)))
+    lines = read_table(spark, data_dir, "rating_lines")
+    added = parse_rating_lines(lines).filter("accepted")
+    valid = valid_ratings(read_ratings(spark, data_dir))
+    width = row_width(valid.select("user_id").union(lines.select("line_no")), RATINGS_PER_TASK)
+    counts = T.leader_counts(valid, added, movie_genres(read_movies(spark, data_dir)), width)
     return T.leaderboard_changes(materialize(counts, fresh_dir(spark, "leader-counts")))
 
 

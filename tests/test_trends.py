@@ -9,7 +9,7 @@ from cinerank.operators.genres import movie_genres
 from cinerank.plans import ingest, models, similarity
 from cinerank.plans import trends as plans
 from cinerank.sources.tables import LINES_SCHEMA, MOVIES_SCHEMA, RATINGS_SCHEMA
-from tests.conftest import assert_same, rows_of
+from tests.conftest import assert_same, plan_of, rows_of
 
 NAMES = ["movie_popularity", "genre_rating_trend", "leaderboard_changes"]
 
@@ -84,3 +84,14 @@ def test_coverage_counts_every_held_out_rating(spark, sf0001):
     folds = {r[0]: r[1] for r in similarity.rating_folds(spark, sf0001).collect()}
     assert row.test_rows == folds[0] and 0 <= row.hits <= row.test_rows
     assert row.hit_share == row.hits / row.test_rows
+
+
+def test_leaders_among_equal_counts(spark):
+    counts = spark.createDataFrame([("War", u, n, n) for u, n in ((9, 7), (5, 3), (4, 3), (3, 3), (2, 1))],
+                                   "genre string, user_id bigint, old_count bigint, new_count bigint")
+    assert rows_of(trends.leaderboard_changes(counts, k=2)) == [("War", 3, 2, 2, 3, 3), ("War", 9, 1, 1, 7, 7)]
+
+
+def test_only_users_with_high_counts_are_sorted(spark):
+    counts = spark.createDataFrame([("War", 1, 5, 5)], "genre string, user_id bigint, old_count bigint, new_count bigint")
+    assert "rightHint=(strategy=broadcast)" in plan_of(trends.leaderboard_changes(counts))
