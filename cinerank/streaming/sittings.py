@@ -44,6 +44,8 @@ def _latest(spark: SparkSession, output_dir: str, before: int | None = None) ->
     table = read_batches(spark, path, SITTINGS_SCHEMA, before=before)
     snapshots = read_batches(spark, f"{output_dir}/snapshots", SITTINGS_SCHEMA)
     done = [b for b in written_batches(snapshots) if before is None or b < before]
+    if not done and len([b for b in written_batches(table) if before is None or b < before]) == 1:
+        return table.drop(BATCH_ID)
     if done:
         table = table.filter(F.col(BATCH_ID) > done[-1]).unionByName(snapshots.filter(F.col(BATCH_ID) == done[-1]))
     last = F.max(BATCH_ID).over(Window.partitionBy("user_id"))
@@ -61,14 +63,20 @@ def run_sittings_stream(spark: SparkSession, source_dir: str, output_dir: str, g
     stream = valid_ratings(file_stream(spark, source_dir, RATINGS_SCHEMA, glob, max_files_per_trigger))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("user_id", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"),
-                           F.lit(1).cast("long").alias("ratings"), F.array("movie_id").alias("movies"),
-                           user_bucket(F.col("user_id")).alias("user_bucket")).persist()
-        buckets = [r[0] for r in new.select("user_bucket").distinct().collect()]
-        known = (_latest(spark, output_dir, batch_id).filter(F.col("user_bucket").isin(buckets))
-                 .join(new.select("user_id").distinct(), "user_id", "left_semi"))
-        sittings = merged_sittings(new.unionByName(known)).withColumn("user_bucket", user_bucket(F.col("user_id")))
-        write_batch(sittings, f"{output_dir}/sittings", batch_id, extra_partitions=["user_bucket"])
+        new = batch.select("user_id", "movie_id", "ts")
+        if batch_id:
+            new.persist()
+        # Users are brought together while their rows are narrow.
+        sittings = merged_sittings(new.repartition("user_id").select(
+            "user_id", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"),
+            F.lit(1).cast("long").alias("ratings"), F.array("movie_id").alias("movies")))
+        if batch_id:
+            buckets = [r[0] for r in new.select(user_bucket(F.col("user_id"))).distinct().collect()]
+            known = (_latest(spark, output_dir, batch_id).filter(F.col("user_bucket").isin(buckets)).drop("user_bucket")
+                     .join(new.select("user_id").distinct(), "user_id", "left_semi"))
+            sittings = merged_sittings(sittings.unionByName(known))
+        write_batch(sittings.withColumn("user_bucket", user_bucket(F.col("user_id"))), f"{output_dir}/sittings", batch_id,
+                    extra_partitions=["user_bucket"])
         new.unpersist()
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             write_batch(_latest(spark, output_dir, batch_id + 1), f"{output_dir}/snapshots", batch_id, extra_partitions=["user_bucket"])

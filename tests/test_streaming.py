@@ -18,7 +18,7 @@ from cinerank.sources.tables import read_movies, read_ratings, read_table, valid
 from cinerank.streaming import cosine, genre_stats, sittings
 from cinerank.streaming import ingest as stream_ingest
 from cinerank.streaming.common import read_batches
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import plan_of, rows_of, sql_rows
 
 PARTS = 4
 
@@ -198,3 +198,8 @@ def test_running_counts_are_a_table(spark, sf0001, tmp_path, run):
     run(spark, f"{sf0001}/{{ratings.parquet}}", read_movies(spark, sf0001), str(tmp_path))
     assert not (tmp_path / "_checkpoint" / "state").exists()
     assert read_batches(spark, f"{tmp_path}/changes", genre_stats.STATS_SCHEMA).count() > 0
+
+
+def test_a_single_batch_of_sittings_is_read_as_written(spark, sf0001, tmp_path):
+    sittings.stream_rating_sessions(spark, sf0001, str(tmp_path))
+    assert "Window" not in plan_of(sittings.current_sittings(spark, str(tmp_path)))
