@@ -77,6 +77,10 @@ def _current_sums(spark: SparkSession, output_dir: str, upto: int | None = None)
     if upto is not None:
         snapshots = snapshots.filter(F.col(BATCH_ID) < upto)
     done = [b for b in written_batches(snapshots) if upto is None or b < upto]
+    last = done[-1] if done else -1
+    later = [b for b in written_batches(changes) if b > last and (upto is None or b <= upto)]
+    if not done and len(later) == 1:  # a batch writes each key once
+        return changes.drop(BATCH_ID)
     if done:
         base = snapshots.filter(F.col(BATCH_ID) == done[-1])
         changes = base.unionByName(changes.filter(F.col(BATCH_ID) > done[-1]))

@@ -203,3 +203,8 @@ def test_running_counts_are_a_table(spark, sf0001, tmp_path, run):
 def test_a_single_batch_of_sittings_is_read_as_written(spark, sf0001, tmp_path):
     sittings.stream_rating_sessions(spark, sf0001, str(tmp_path))
     assert "Window" not in plan_of(sittings.current_sittings(spark, str(tmp_path)))
+
+
+def test_a_single_batch_of_genre_stats_is_read_as_written(spark, sf0001, tmp_path):
+    genre_stats.stream_genre_user_stats(spark, sf0001, str(tmp_path))
+    assert "Aggregate" not in plan_of(genre_stats.current_genre_user_stats(spark, str(tmp_path)))
