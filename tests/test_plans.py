@@ -53,7 +53,7 @@ def test_link_joins_are_as_wide_as_their_links_need(spark, capsys):
     assert R.link_join_width(profile, sims) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     width = R.link_join_width(profile, sims, rows_per_task=100)
     assert width == 30 * 5 * 40 // 100
-    text = plan_text(R.predict_ratings(profile, sims, width=width), capsys)
+    text = plan_text(R.profile_neighbours(profile, sims, width=width), capsys)
     assert text.count(f", {width}), REPARTITION_BY_NUM") == 3  # both sides of the join, and the neighbours
 
 
