@@ -55,6 +55,8 @@ def test_link_joins_are_as_wide_as_their_links_need(spark, capsys):
     assert width == 30 * 5 * 40 // 100
     text = plan_text(R.profile_neighbours(profile, sims, width=width), capsys)
     assert text.count(f", {width}), REPARTITION_BY_NUM") == 3  # both sides of the join, and the neighbours
+    text = plan_text(R.predict_ratings(profile, sims, width=width), capsys)
+    assert text.count(f", {width}), REPARTITION_BY_NUM") == 1 and "Join" not in text  # its input, no links
 
 
 def test_pairs_are_summed_in_as_many_tasks_as_they_need(spark, sf0001):
@@ -72,7 +74,7 @@ def test_first_pair_links_are_dealt_before_they_are_summed(spark, capsys):
     sims = spark.createDataFrame([(1, 3, 1.0, 1), (2, 3, 1.0, 1)], "movie_a long, movie_b long, sim double, support long")
     movies = spark.createDataFrame([(3, "Third", "Drama")], "movie_id long, title string, genres string")
     recommended = R.recommend_first_pair(sims, movies, profiles, width=13)
-    assert plan_text(recommended, capsys).count(", 13), REPARTITION_BY_NUM") == 3  # both sides of the join, and the links
+    assert plan_text(recommended, capsys).count(", 13), REPARTITION_BY_NUM") == 1  # both inputs together, no links
     assert [(r.movie_id, r.score) for r in recommended.collect()] == [(3, 3.0)]
 
 
