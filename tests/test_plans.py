@@ -64,6 +64,13 @@ def test_pairs_are_summed_in_as_many_tasks_as_they_need(spark, sf0001):
     assert sims.rdd.getNumPartitions() == 13
 
 
+@pytest.mark.parametrize("query", [SM.item_cosine])
+def test_pairs_are_not_shuffled(spark, sf0001, capsys, query):
+    text = plan_text(query(valid_ratings(read_ratings(spark, sf0001)), width=13), capsys)
+    assert "direct_shuffle_partition_id(block#" in text and "hashpartitioning(movie_a#" not in text
+    assert "hashpartitioning(block#" not in text
+
+
 def test_similarity_lists_are_built_in_as_many_tasks_as_they_need(spark, sf0001):
     sims = SM.item_cosine(valid_ratings(read_ratings(spark, sf0001)))
     assert SM.similarity_lists(sims, width=13).rdd.getNumPartitions() == 13
