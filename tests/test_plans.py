@@ -65,7 +65,7 @@ def test_pairs_are_summed_in_as_many_tasks_as_they_need(spark, sf0001):
     assert sims.rdd.getNumPartitions() == 13
 
 
-@pytest.mark.parametrize("query", [SM.item_cosine, AP.approx_item_cosine])
+@pytest.mark.parametrize("query", [SM.item_cosine, SM.pair_support_counts, AP.approx_item_cosine])
 def test_pairs_are_not_shuffled(spark, sf0001, capsys, query):
     text = plan_text(query(valid_ratings(read_ratings(spark, sf0001)), width=13), capsys)
     assert "direct_shuffle_partition_id(block#" in text and "hashpartitioning(movie_a#" not in text
